@@ -79,7 +79,7 @@ def path_day(path: Column) -> Column:
     """
     file_name = F.regexp_extract(path, r"([^/]*)$", 1)
     flat = F.regexp_extract(file_name, r"^([0-9]{4})_([0-9]{2})_([0-9]{2})", 0)
-    flat_day = F.try_to_date(F.nullif(flat, F.lit("")), F.lit("yyyy_MM_dd"))
+    flat_day = F.try_to_date(F.nullif(flat, F.lit("")), "yyyy_MM_dd")
     folders = r"/year=([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/"
     folder_text = F.concat_ws(
         "-",
@@ -87,7 +87,7 @@ def path_day(path: Column) -> Column:
         F.lpad(F.regexp_extract(path, folders, 2), 2, "0"),
         F.lpad(F.regexp_extract(path, folders, 3), 2, "0"),
     )
-    folder_day = F.when(path.rlike(folders), F.try_to_date(folder_text, F.lit("yyyy-MM-dd")))
+    folder_day = F.when(path.rlike(folders), F.try_to_date(folder_text, "yyyy-MM-dd"))
     return F.coalesce(flat_day, folder_day)
 
 

@@ -64,10 +64,12 @@ def busiest_key(quotes: DataFrame) -> str | None:
     return None if row is None else row["key"]
 
 
-def latest_resolvable_request(requests: DataFrame):
-    """(request_id, from_date, to_date) of the most recent request that resolves."""
+def latest_resolvable_request(requests: DataFrame, quotes: DataFrame):
+    """(request_id, from_date, to_date) of the most recent request that resolves
+    to a period starting on or before the last trading day in the quotes."""
     requested = requests.select("request_id", "requested_at")
-    candidates = resolvable(resolve_periods(requests)).join(requested, "request_id")
+    last_day = quotes.select(F.max("trade_date")).scalar()
+    candidates = resolvable(resolve_periods(requests)).where(F.col("from_date") <= last_day).join(requested, "request_id")
     return candidates.orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).first()
 
 
@@ -88,5 +90,6 @@ RESOLVED_PERIODS_CTE = """resolved_periods AS (
 LATEST_REQUEST_SQL = """(SELECT request_id FROM (
     SELECT r.request_id, r.requested_at, b.from_date, b.to_date FROM extract_requests r
     JOIN resolved_periods b USING (request_id)
-    WHERE b.from_date IS NOT NULL AND b.to_date IS NOT NULL AND b.from_date <= b.to_date)
+    WHERE b.from_date IS NOT NULL AND b.to_date IS NOT NULL AND b.from_date <= b.to_date
+      AND b.from_date <= (SELECT max(trade_date) FROM bronze_quotes))
   ORDER BY requested_at DESC, request_id DESC LIMIT 1)"""
