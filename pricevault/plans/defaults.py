@@ -93,3 +93,20 @@ LATEST_REQUEST_SQL = """(SELECT request_id FROM (
     WHERE b.from_date IS NOT NULL AND b.to_date IS NOT NULL AND b.from_date <= b.to_date
       AND b.from_date <= (SELECT max(trade_date) FROM bronze_quotes))
   ORDER BY requested_at DESC, request_id DESC LIMIT 1)"""
+
+
+def latest_paged_request(requests: DataFrame, pages: DataFrame):
+    """(request_id, from_date, to_date) of the most recent resolvable request
+    that has stored pages."""
+    requested = requests.select("request_id", "requested_at")
+    paged = pages.select("request_id").distinct()
+    candidates = resolvable(resolve_periods(requests)).join(paged, "request_id", "left_semi").join(requested, "request_id")
+    return candidates.orderBy(F.col("requested_at").desc(), F.col("request_id").desc()).first()
+
+
+LATEST_PAGED_REQUEST_SQL = """(SELECT request_id FROM (
+    SELECT r.request_id, r.requested_at FROM extract_requests r
+    JOIN resolved_periods b USING (request_id)
+    WHERE b.from_date IS NOT NULL AND b.to_date IS NOT NULL AND b.from_date <= b.to_date
+      AND r.request_id IN (SELECT request_id FROM price_pages WHERE request_id IS NOT NULL))
+  ORDER BY requested_at DESC, request_id DESC LIMIT 1)"""

@@ -65,6 +65,8 @@ BRONZE_CSV_SCHEMA = T.StructType(
     [T.StructField(csv_name, QUOTE_TYPES[name], True) for csv_name, name in CSV_HEADER]
 )
 
+QUOTE_SCHEMA = T.StructType([T.StructField(name, QUOTE_TYPES[name], True) for name in QUOTE_COLUMNS])
+
 SILVER_SCHEMA = T.StructType(
     [T.StructField("file_id", T.LongType(), True)]
     + [T.StructField(name, QUOTE_TYPES[name], True) for name in QUOTE_COLUMNS]
