@@ -96,9 +96,14 @@ def load_deliveries(spark: SparkSession, silver_path: str, rows: DataFrame, deli
     Only the silver months the incoming rows touch are read (the semi-join on
     the partition column lets Spark prune the rest at run time).  The
     appended rows are checkpointed before the append, because their plan
-    reads the table being appended to."""
+    reads the table being appended to; the checkpoint costs one write of the
+    batch, never of the stored history.  Into an empty table the rows are
+    written directly and read back."""
     incoming = rows.select(*BRONZE_COLUMNS)
     stored = store.read_silver(spark, silver_path)
+    if stored.isEmpty():
+        store.append_silver(versioning.silver_history(incoming, deliveries), silver_path)
+        return store.read_silver(spark, silver_path).select(*SILVER_COLUMNS)
     relevant = stored.join(_touched_months(incoming), store.PARTITION, "left_semi").select(*SILVER_COLUMNS)
     appended = versioning.version_incoming(incoming, deliveries, relevant).checkpoint(eager=True)
     if not appended.isEmpty():

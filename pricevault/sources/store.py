@@ -48,10 +48,17 @@ def _partitioned(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*columns).withColumn(PARTITION, trade_month(F.col("trade_date")))
 
 
+def _balanced(rows: DataFrame) -> DataFrame:
+    """Cluster rows by month for the partitioned write.  The rebalance hint lets
+    adaptive execution split a large month over several tasks and merge small
+    ones, so file sizes stay even and no task holds a whole month."""
+    return rows.hint("rebalance", PARTITION)
+
+
 def append_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Append versioned rows; stored rows are never touched."""
     out = _partitioned(rows, SILVER_COLUMNS)
-    out.repartition(PARTITION).write.format(fmt).mode("append").partitionBy(PARTITION).save(path)
+    _balanced(out).write.format(fmt).mode("append").partitionBy(PARTITION).save(path)
 
 
 def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
@@ -59,7 +66,7 @@ def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> N
 
     The rows must not be computed from the table being replaced."""
     out = _partitioned(rows, SILVER_COLUMNS)
-    ordered = out.repartition(PARTITION).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
+    ordered = _balanced(out).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
     (
         ordered.write.format(fmt)
         .mode("overwrite")
@@ -73,7 +80,7 @@ def overwrite_gold_months(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT)
     """Replace the gold months present in rows; other months keep their files."""
     out = _partitioned(rows, GOLD_COLUMNS)
     (
-        out.repartition(PARTITION)
+        _balanced(out)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
