@@ -22,13 +22,25 @@ def keys_equal(silver: DataFrame, key: str) -> DataFrame:
     return silver.where(F.col("key") == F.lit(key))
 
 
+def _tie_breakers(silver: DataFrame, used: list[str]):
+    """The remaining columns, so equal sort keys still have an order to split on."""
+    return [F.col(c).asc_nulls_first() for c in silver.columns if c not in used]
+
+
 def newest_day_then_symbol(silver: DataFrame) -> DataFrame:
-    """Newest trade_date first, then symbol ascending in code point order."""
-    return silver.orderBy(F.col("trade_date").desc(), F.col("symbol").asc())
+    """Newest trade_date first, then symbol ascending in code point order.
+
+    The other columns follow as tie-breakers: the range partitioner of the
+    global sort can then spread one hot (trade_date, symbol) over several
+    tasks instead of sorting it in one."""
+    order = [F.col("trade_date").desc(), F.col("symbol").asc()]
+    return silver.orderBy(*order, *_tie_breakers(silver, ["trade_date", "symbol"]))
 
 
 def newest_day_then_version(silver: DataFrame) -> DataFrame:
-    return silver.orderBy(F.col("trade_date").desc(), F.col("version").desc())
+    """Newest trade_date first, then newest version first, ties split as above."""
+    order = [F.col("trade_date").desc(), F.col("version").desc()]
+    return silver.orderBy(*order, *_tie_breakers(silver, ["trade_date", "version"]))
 
 
 def preview(silver: DataFrame, rows: int = 20) -> DataFrame:
