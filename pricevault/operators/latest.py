@@ -5,18 +5,21 @@ delivery holding the key; when that delivery holds several rows for the key,
 the first in ascending order of the eleven measures (nulls first) wins, so the
 result is deterministic.  version counts the deliveries holding the key.
 
-Both steps are plain aggregates with partial (map-side) aggregation: first the
-value row of each (key, delivery), then the latest of those per key.  A hot
-key or a delivery holding a third of all rows is combined before any shuffle.
+The row is picked with row_number() = 1 over the key: Spark plans it as a
+WindowGroupLimit on each side of the shuffle, so every map task keeps one row
+per key before anything moves, and a hot key or a delivery holding a third of
+all rows is reduced map-side.  The delivery count is a two-step hash
+aggregate with partial aggregation, joined on the key to the picked rows; both
+sides come out hash-partitioned on the key, so the join adds no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order
-from pricevault.schema import GOLD_COLUMNS, MEASURES
+from pricevault.schema import MEASURES
 
 
 def _value_row():
@@ -29,23 +32,30 @@ def delivery_values(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
     return ordered.groupBy(*KEY_COLUMNS, "modified_at", "file_id").agg(_value_row())
 
 
-def pick_latest(per_delivery: DataFrame, order: list[str]) -> DataFrame:
-    """Gold rows from per-(key, delivery) value rows: the value of the greatest
-    delivery in `order`, and the number of deliveries as version."""
-    latest = F.max(F.struct(*[F.col(c) for c in order], F.col("value"))).alias("latest")
-    picked = per_delivery.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("version"), latest)
-    return picked.select(
-        "symbol",
-        "trade_date",
-        "version",
-        *[F.col(f"latest.value.{m}").alias(m) for m in MEASURES],
-        business_key_expr(F.col("symbol"), F.col("trade_date")).alias("key"),
-    ).select(*GOLD_COLUMNS)
+def _first_per_key(rows: DataFrame, order: list) -> DataFrame:
+    """The first row of each key in the given order (one row per key)."""
+    rank = F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _measure_order() -> list:
+    return [F.col(m).asc_nulls_first() for m in MEASURES]
+
+
+def delivery_counts(quotes: DataFrame) -> DataFrame:
+    """(symbol, trade_date, version): the number of distinct deliveries holding each key."""
+    held = quotes.select(*KEY_COLUMNS, "file_id").distinct()
+    return held.groupBy(*KEY_COLUMNS).agg(F.count(F.lit(1)).cast("int").alias("version"))
 
 
 def latest_quotes(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Gold: the current quote of every (symbol, trade_date) in the quotes."""
-    return pick_latest(delivery_values(quotes, deliveries), ["modified_at", "file_id"])
+    ordered = quotes.join(delivery_order(deliveries), "file_id")
+    picked = _first_per_key(ordered, [F.col("modified_at").desc(), F.col("file_id").desc(), *_measure_order()])
+    counted = delivery_counts(quotes.join(deliveries.select("file_id"), "file_id", "left_semi"))
+    joined = picked.join(counted, KEY_COLUMNS)
+    key = business_key_expr(F.col("symbol"), F.col("trade_date")).alias("key")
+    return joined.select("symbol", "trade_date", "version", *MEASURES, key)
 
 
 def latest_quotes_as_of(quotes: DataFrame, deliveries: DataFrame, instant) -> DataFrame:
@@ -55,9 +65,11 @@ def latest_quotes_as_of(quotes: DataFrame, deliveries: DataFrame, instant) -> Da
 
 
 def latest_from_silver(silver: DataFrame) -> DataFrame:
-    """Gold computed from versioned silver rows: the rows at each key's highest version."""
-    per_version = silver.groupBy(*KEY_COLUMNS, "version").agg(_value_row())
-    return pick_latest(per_version.withColumnRenamed("version", "delivery_rank"), ["delivery_rank"])
+    """Gold computed from versioned silver rows: the first row at each key's
+    highest version, which is also the key's delivery count."""
+    picked = _first_per_key(silver, [F.col("version").desc(), *_measure_order()])
+    key = business_key_expr(F.col("symbol"), F.col("trade_date")).alias("key")
+    return picked.select("symbol", "trade_date", "version", *MEASURES, key)
 
 
 def latest_versions(quotes: DataFrame) -> DataFrame:

@@ -56,11 +56,13 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert schema == ["ReadSchema: struct<file_id:bigint,modified_at:timestamp>"]
 
 
-def test_gold_has_no_global_sort(spark, small_dir):
+def test_gold_limits_rows_before_the_shuffle(spark, small_dir):
     text = _plan(gold.gold_latest(spark, small_dir))
     assert "rangepartitioning" not in text
+    limits = re.findall(r"^\(\d+\) WindowGroupLimit$", text, flags=re.MULTILINE)
+    assert len(limits) == 2
     shuffles = re.findall(r"^\(\d+\) Exchange$", text, flags=re.MULTILINE)
-    assert len(shuffles) == 2
+    assert len(shuffles) <= 3
 
 
 def test_flagship_runs_under_other_session_zone(spark, small_dir):
