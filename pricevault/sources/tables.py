@@ -27,6 +27,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer partitions than the cluster has cores.
+
+    For CPU-heavy per-row work such as page parsing: a table stored as a few
+    large row groups would otherwise be parsed by a few tasks.  Large inputs
+    already arrive in enough partitions and are left as they are, so no
+    shuffle is added at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every delivered quote row: (file_id, symbol, trade_date, eleven measures)."""
     return read_table(spark, tables_dir, "bronze_quotes")
