@@ -75,3 +75,20 @@ def test_flagship_runs_under_other_session_zone(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert os.path.isdir(small_dir)
+
+
+def test_incremental_publish_prunes_silver_months(spark, scratch_dir, small_dir):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from pricevault.operators import latest
+    from pricevault.plans import jobs
+    from pricevault.sources import store, tables
+
+    silver = os.path.join(scratch_dir, "silver")
+    jobs.load_deliveries(spark, silver, tables.quotes(spark, small_dir), tables.deliveries(spark, small_dir))
+    changed = store.read_silver(spark, silver).where(F.col("trade_date") >= dt.date(2024, 12, 1))
+    touched = store.read_silver(spark, silver).join(jobs._touched_months(changed), "month", "left_semi")
+    text = _plan(latest.latest_from_silver(touched.drop("month")))
+    assert "dynamicpruningexpression(month" in text
