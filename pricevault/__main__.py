@@ -1,7 +1,7 @@
 """Command line: run a report or a load job.
 
   python -m pricevault report NAME --tables DIR [--out PATH] [--show N]
-  python -m pricevault extract --tables DIR --bronze ROOT --request ID
+  python -m pricevault extract --tables DIR --bronze ROOT --request ID [--quarantine PATH]
   python -m pricevault full-load --tables DIR --bronze ROOT --silver PATH
   python -m pricevault load-modified --tables DIR --silver PATH [--cutoff ISO-INSTANT]
   python -m pricevault load-day --tables DIR --silver PATH [--day YYYY-MM-DD] [--cutoff ISO-INSTANT]
@@ -45,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--tables", required=True)
     extract.add_argument("--bronze", required=True)
     extract.add_argument("--request", type=int, required=True)
+    extract.add_argument("--quarantine", help="append rejected page rows here as Parquet")
 
     full = commands.add_parser("full-load", help="rebuild silver from bronze")
     full.add_argument("--tables", required=True)
@@ -92,6 +93,7 @@ def main(argv: list[str] | None = None) -> int:
             tables.extract_requests(spark, args.tables),
             args.bronze,
             args.request,
+            args.quarantine,
         )
         done.summary.orderBy("trade_date").show(1000)
     elif args.command == "full-load":

@@ -47,6 +47,7 @@ def extract_to_bronze(
     requests: DataFrame,
     bronze_root: str,
     request_id: int,
+    quarantine_path: str | None = None,
 ) -> BronzeExtract:
     """Parse stored pages of watchlist symbols into quotes for one request's period
     and write them as header CSV files, one per trading day.
@@ -55,11 +56,14 @@ def extract_to_bronze(
     whatever request fetched them.  Per (symbol, trade_date) the row of the
     latest fetched page wins (then the larger page_id, then the earlier row).
     Rows are filed under their own trade_date; days not written keep their
-    files; nothing is written when no row is accepted."""
+    files; nothing is written when no row is accepted.  Rejected rows, with
+    their reason, are appended to quarantine_path when one is given."""
     resolved = req.resolve_periods(requests).where(F.col("request_id") == F.lit(request_id)).first()
     cells = pg.pages_to_cells(pages.withColumn("symbol", req.clean_symbol(F.col("symbol"))))
     cells = req.on_watchlist(cells, watchlist)
-    rejects = pg.quote_rejects(cells)
+    rejects = pg.quote_rejects(cells).withColumn("request_id", F.lit(request_id).cast("long"))
+    if quarantine_path is not None:
+        rejects.write.mode("append").parquet(quarantine_path)
     accepted = pg.cells_to_quotes(cells)
     if resolved is None:
         first_day, last_day = None, None
@@ -178,7 +182,8 @@ def extract_to_bronze_report(spark: SparkSession, tables_dir: str, request_id: i
     root = work_folder(spark, "bronze")
     if request_id is None:
         return spark.createDataFrame([], QUOTE_SCHEMA)
-    extract_to_bronze(spark, pages, tables.watchlist(spark, tables_dir), requests, root, request_id)
+    quarantine = work_folder(spark, "quarantine")
+    extract_to_bronze(spark, pages, tables.watchlist(spark, tables_dir), requests, root, request_id, quarantine)
     return bronze.read_written(spark, root)
 
 
