@@ -80,7 +80,7 @@ def path_day(path: Column) -> Column:
     file_name = F.regexp_extract(path, r"([^/]*)$", 1)
     flat = F.regexp_extract(file_name, r"^([0-9]{4})_([0-9]{2})_([0-9]{2})", 0)
     flat_day = F.try_to_date(F.nullif(flat, F.lit("")), "yyyy_MM_dd")
-    folders = r"/year=([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/"
+    folders = r"(?:^|/)year=([0-9]{4})/month=([0-9]{1,2})/day=([0-9]{1,2})/"
     folder_text = F.concat_ws(
         "-",
         F.regexp_extract(path, folders, 1),

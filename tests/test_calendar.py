@@ -113,3 +113,8 @@ def test_partition_labels(spark):
         calendar.flat_bronze_path(F.col("d")).alias("p"),
     ).first()
     assert tuple(row) == ("2024", "2024_07", "2024_07_02", "bronze/stock_price_data/2024/2024_07/2024_07_02.csv")
+
+
+def test_path_day_of_relative_paths(spark):
+    df = spark.createDataFrame([("year=2024/month=07/day=02/part-0.csv",), ("2024/2024_07/2024_07_02.csv",)], "p string")
+    assert [r["d"] for r in df.select(calendar.path_day(F.col("p")).alias("d")).collect()] == [dt.date(2024, 7, 2)] * 2
