@@ -61,10 +61,20 @@ def append_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None
     _balanced(out).write.format(fmt).mode("append").partitionBy(PARTITION).save(path)
 
 
+def _refuse_self_overwrite(rows: DataFrame, path: str) -> None:
+    """An overwrite from a plan that reads its own target would delete the
+    input before reading it and leave the table empty; refuse it."""
+    target = path.rstrip("/").replace("file://", "").replace("file:", "")
+    for source in rows.inputFiles():
+        if source.replace("file://", "").replace("file:", "").startswith(target + "/"):
+            raise ValueError(f"refusing to overwrite {path} from a plan that reads it; write elsewhere first")
+
+
 def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace the whole silver table; no earlier version stays visible.
 
     The rows must not be computed from the table being replaced."""
+    _refuse_self_overwrite(rows, path)
     out = _partitioned(rows, SILVER_COLUMNS)
     ordered = _balanced(out).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
     (
