@@ -7,6 +7,7 @@
   python -m pricevault load-day --tables DIR --silver PATH [--day YYYY-MM-DD] [--cutoff ISO-INSTANT]
   python -m pricevault publish --silver PATH --gold PATH
   python -m pricevault stream --landing DIR --silver PATH --checkpoint DIR [--gold PATH]
+  python -m pricevault stream-bronze --bronze ROOT --tables DIR --silver PATH --checkpoint DIR
 
 --tables names the folder holding the input tables as <name>.parquet.
 Spark settings come from spark-submit or the environment as usual.
@@ -73,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--gold")
     stream.add_argument("--files-per-batch", type=int, default=100)
+
+    csv_stream = commands.add_parser("stream-bronze", help="version bronze CSV files as the writer lands them")
+    csv_stream.add_argument("--bronze", required=True)
+    csv_stream.add_argument("--tables", required=True)
+    csv_stream.add_argument("--silver", required=True)
+    csv_stream.add_argument("--checkpoint", required=True)
+    csv_stream.add_argument("--files-per-batch", type=int, default=100)
     return parser
 
 
@@ -123,6 +131,12 @@ def main(argv: list[str] | None = None) -> int:
         else:
             query = incremental.start_silver_stream(spark, args.landing, args.silver, args.checkpoint, args.files_per_batch)
         query.awaitTermination()
+    elif args.command == "stream-bronze":
+        from pricevault.streaming import incremental
+
+        incremental.start_bronze_csv_stream(
+            spark, args.bronze, tables.deliveries(spark, args.tables), args.silver, args.checkpoint, args.files_per_batch
+        ).awaitTermination()
     return 0
 
 
