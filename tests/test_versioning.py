@@ -133,3 +133,28 @@ def test_chunked_loads_equal_one_run(spark, scratch_dir):
 def test_gold_one_row_per_key(spark, odd_dir):
     gold = latest.latest_quotes(tables.quotes(spark, odd_dir), tables.deliveries(spark, odd_dir))
     assert gold.count() == gold.select("symbol", "trade_date").distinct().count()
+
+
+def test_hot_key_spread_over_deliveries(spark):
+    """A made-up key holding most rows, copied across three deliveries, with differing values."""
+    from pricevault.schema import QUOTE_SCHEMA
+
+    base = dt.datetime(2024, 7, 2, 2, 0, 0)
+    deliveries = spark.createDataFrame(
+        [(fid, f"s3a://stock/bronze/stock_price_data/2024/2024_07/2024_07_02_{fid}.csv", base + dt.timedelta(hours=fid), 1, None) for fid in (1, 2, 3)],
+        "file_id long, path string, modified_at timestamp, size_bytes long, request_id long",
+    )
+    hot = spark.range(30000).select(
+        (F.col("id") % 3 + 1).alias("file_id"),
+        F.lit("HOT").alias("symbol"),
+        F.lit(D2).alias("trade_date"),
+        (F.col("id") % 1000 + 5).alias("close_price"),
+    )
+    cold = spark.createDataFrame([(1, "COLD", D2, 7), (3, "COLD", D1, 8)], "file_id long, symbol string, trade_date date, close_price long")
+    columns = [F.col(c) if c in ("symbol", "trade_date", "close_price") else F.lit(None).cast(QUOTE_SCHEMA[c].dataType).alias(c) for c in QUOTE_SCHEMA.names]
+    quotes = hot.unionByName(cold).select("file_id", *columns).repartition(8)
+    gold = {(r["symbol"], r["trade_date"]): (r["version"], r["close_price"]) for r in latest.latest_quotes(quotes, deliveries).collect()}
+    assert gold == {("HOT", D2): (3, 7), ("COLD", D2): (1, 7), ("COLD", D1): (1, 8)}
+    silver = versioning.silver_history(quotes, deliveries)
+    counts = {(r["file_id"], r["version"]): r["count"] for r in silver.where(F.col("symbol") == "HOT").groupBy("file_id", "version").count().collect()}
+    assert counts == {(1, 1): 10000, (2, 2): 10000, (3, 3): 10000}
