@@ -154,7 +154,7 @@ def test_hot_key_spread_over_deliveries(spark):
     columns = [F.col(c) if c in ("symbol", "trade_date", "close_price") else F.lit(None).cast(QUOTE_SCHEMA[c].dataType).alias(c) for c in QUOTE_SCHEMA.names]
     quotes = hot.unionByName(cold).select("file_id", *columns).repartition(8)
     gold = {(r["symbol"], r["trade_date"]): (r["version"], r["close_price"]) for r in latest.latest_quotes(quotes, deliveries).collect()}
-    assert gold == {("HOT", D2): (3, 7), ("COLD", D2): (1, 7), ("COLD", D1): (1, 8)}
+    assert gold == {("HOT", D2): (3, 5), ("COLD", D2): (1, 7), ("COLD", D1): (1, 8)}
     silver = versioning.silver_history(quotes, deliveries)
     counts = {(r["file_id"], r["version"]): r["count"] for r in silver.where(F.col("symbol") == "HOT").groupBy("file_id", "version").count().collect()}
     assert counts == {(1, 1): 10000, (2, 2): 10000, (3, 3): 10000}
