@@ -59,8 +59,8 @@ def extract_to_bronze(
     files; nothing is written when no row is accepted.  Rejected rows, with
     their reason, are appended to quarantine_path when one is given."""
     resolved = req.resolve_periods(requests).where(F.col("request_id") == F.lit(request_id)).first()
-    cells = pg.pages_to_cells(pages.withColumn("symbol", req.clean_symbol(F.col("symbol"))))
-    cells = req.on_watchlist(cells, watchlist)
+    watched = req.on_watchlist(pages.withColumn("symbol", req.clean_symbol(F.col("symbol"))), watchlist)
+    cells = pg.pages_to_cells(watched)
     rejects = pg.quote_rejects(cells).withColumn("request_id", F.lit(request_id).cast("long"))
     if quarantine_path is not None:
         rejects.write.mode("append").parquet(quarantine_path)
