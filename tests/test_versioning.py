@@ -13,15 +13,15 @@ from pricevault.plans import jobs
 from pricevault.schema import MEASURES, SILVER_COLUMNS
 from pricevault.sources import store, tables
 
-D1, D2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
+JUL1, JUL2 = dt.date(2024, 7, 1), dt.date(2024, 7, 2)
 # Invented deliveries: (file_id, day filed, [(symbol, close)]), in delivery order.
 STEPS = [
-    (1, D1, [("AAA", 100), ("BBB", 200)]),
-    (2, D2, [("AAA", 110), ("BBB", 210)]),
-    (3, D2, [("AAA", 111), ("BBB", 210), ("CCC", 300)]),
-    (4, D2, [("AAA", 112)]),
-    (5, D2, [("AA", 50)]),
-    (6, D1, [("BBB", 201)]),
+    (1, JUL1, [("AAA", 100), ("BBB", 200)]),
+    (2, JUL2, [("AAA", 110), ("BBB", 210)]),
+    (3, JUL2, [("AAA", 111), ("BBB", 210), ("CCC", 300)]),
+    (4, JUL2, [("AAA", 112)]),
+    (5, JUL2, [("AA", 50)]),
+    (6, JUL1, [("BBB", 201)]),
 ]
 EXPECTED_VERSIONS = {
     1: {"AAA": 1, "BBB": 1},
@@ -64,8 +64,8 @@ def test_scenario_batch(spark):
     assert _versions(silver) == EXPECTED_VERSIONS
     gold = {(r["symbol"], r["trade_date"]): (r["close_price"], r["version"]) for r in latest.latest_quotes(quotes, deliveries).collect()}
     assert gold == {
-        ("AAA", D1): (100, 1), ("BBB", D1): (201, 2),
-        ("AA", D2): (50, 1), ("AAA", D2): (112, 3), ("BBB", D2): (210, 2), ("CCC", D2): (300, 1),
+        ("AAA", JUL1): (100, 1), ("BBB", JUL1): (201, 2),
+        ("AA", JUL2): (50, 1), ("AAA", JUL2): (112, 3), ("BBB", JUL2): (210, 2), ("CCC", JUL2): (300, 1),
     }
     from_silver = latest.latest_from_silver(silver)
     assert sorted(map(tuple, from_silver.collect())) == sorted(map(tuple, latest.latest_quotes(quotes, deliveries).collect()))
@@ -106,7 +106,7 @@ def test_next_version_and_seen(spark):
 
 def test_key_keeps_case_and_spaces_and_nulls(spark):
     df = spark.createDataFrame(
-        [(" fpt", D1), ("FPT", D1), (None, D1), ("FPT", None)], "symbol string, trade_date date"
+        [(" fpt", JUL1), ("FPT", JUL1), (None, JUL1), ("FPT", None)], "symbol string, trade_date date"
     )
     keys = [r["key"] for r in versioning.with_business_key(df).collect()]
     assert keys == [" fpt@2024-07-01", "FPT@2024-07-01", None, None]
@@ -147,14 +147,14 @@ def test_hot_key_spread_over_deliveries(spark):
     hot = spark.range(30000).select(
         (F.col("id") % 3 + 1).alias("file_id"),
         F.lit("HOT").alias("symbol"),
-        F.lit(D2).alias("trade_date"),
+        F.lit(JUL2).alias("trade_date"),
         (F.col("id") % 1000 + 5).alias("close_price"),
     )
-    cold = spark.createDataFrame([(1, "COLD", D2, 7), (3, "COLD", D1, 8)], "file_id long, symbol string, trade_date date, close_price long")
+    cold = spark.createDataFrame([(1, "COLD", JUL2, 7), (3, "COLD", JUL1, 8)], "file_id long, symbol string, trade_date date, close_price long")
     columns = [F.col(c) if c in ("symbol", "trade_date", "close_price") else F.lit(None).cast(QUOTE_SCHEMA[c].dataType).alias(c) for c in QUOTE_SCHEMA.names]
     quotes = hot.unionByName(cold).select("file_id", *columns).repartition(8)
     gold = {(r["symbol"], r["trade_date"]): (r["version"], r["close_price"]) for r in latest.latest_quotes(quotes, deliveries).collect()}
-    assert gold == {("HOT", D2): (3, 5), ("COLD", D2): (1, 7), ("COLD", D1): (1, 8)}
+    assert gold == {("HOT", JUL2): (3, 5), ("COLD", JUL2): (1, 7), ("COLD", JUL1): (1, 8)}
     silver = versioning.silver_history(quotes, deliveries)
     counts = {(r["file_id"], r["version"]): r["count"] for r in silver.where(F.col("symbol") == "HOT").groupBy("file_id", "version").count().collect()}
     assert counts == {(1, 1): 10000, (2, 2): 10000, (3, 3): 10000}
