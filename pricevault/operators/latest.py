@@ -74,8 +74,7 @@ def latest_from_silver(silver: DataFrame) -> DataFrame:
 
 def latest_versions(quotes: DataFrame) -> DataFrame:
     """Highest version of each (trade_date, symbol): the number of distinct deliveries holding it."""
-    counts = quotes.select(*KEY_COLUMNS, "file_id").distinct().groupBy(*KEY_COLUMNS).count()
-    return counts.select("trade_date", "symbol", F.col("count").cast("int").alias("version"))
+    return delivery_counts(quotes).select("trade_date", "symbol", "version")
 
 
 def latest_rows(silver: DataFrame, versions: DataFrame) -> DataFrame:
