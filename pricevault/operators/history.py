@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.operators.versioning import rows_of_key
 from pricevault.schema import BRONZE_COLUMNS, MEASURES
 
 
@@ -19,7 +20,7 @@ def keys_containing(silver: DataFrame, text: str) -> DataFrame:
 
 def keys_equal(silver: DataFrame, key: str) -> DataFrame:
     """Every stored revision of exactly one key."""
-    return silver.where(F.col("key") == F.lit(key))
+    return rows_of_key(silver, key)
 
 
 def _tie_breakers(silver: DataFrame, used: list[str]):

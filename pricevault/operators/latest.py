@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order
+from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order, rows_of_key
 from pricevault.schema import MEASURES
 
 
@@ -86,7 +86,7 @@ def latest_rows(silver: DataFrame, versions: DataFrame) -> DataFrame:
 def top_version_row(silver: DataFrame, key: str) -> DataFrame:
     """The newest revision of one key: its highest version, then the first row
     in ascending order of the measures (nulls first)."""
-    rows = silver.where(F.col("key") == F.lit(key))
+    rows = rows_of_key(silver, key)
     order = [F.col("version").desc(), *[F.col(m).asc_nulls_first() for m in MEASURES], F.col("file_id").asc()]
     return rows.orderBy(*order).limit(1)
 

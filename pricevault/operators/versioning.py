@@ -28,6 +28,32 @@ def business_key_expr(symbol: Column, trade_date: Column) -> Column:
     return F.concat(symbol, F.lit("@"), F.date_format(trade_date, "yyyy-MM-dd"))
 
 
+def key_parts(key: str):
+    """(symbol, trade_date) of a business key, or None when it is not one."""
+    import datetime as dt
+
+    symbol, sep, day = key.rpartition("@")
+    if not sep:
+        return None
+    try:
+        return symbol, dt.date.fromisoformat(day)
+    except ValueError:
+        return None
+
+
+def rows_of_key(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose key equals `key` exactly.
+
+    The key is also split into its symbol and date so that those filters,
+    on plain columns, reach the scan and skip row groups."""
+    parts = key_parts(key)
+    matching = rows.where(F.col("key") == F.lit(key))
+    if parts is None:
+        return matching
+    symbol, day = parts
+    return matching.where((F.col("symbol") == F.lit(symbol)) & (F.col("trade_date") == F.lit(day)))
+
+
 def with_business_key(rows: DataFrame) -> DataFrame:
     return rows.withColumn("key", business_key_expr(F.col("symbol"), F.col("trade_date")))
 

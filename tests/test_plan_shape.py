@@ -92,3 +92,10 @@ def test_incremental_publish_prunes_silver_months(spark, scratch_dir, small_dir)
     touched = store.read_silver(spark, silver).join(jobs._touched_months(changed), "month", "left_semi")
     text = _plan(latest.latest_from_silver(touched.drop("month")))
     assert "dynamicpruningexpression(month" in text
+
+
+def test_key_lookup_reaches_the_scan(spark, small_dir):
+    text = _plan(silver.filter_key_equals(spark, small_dir, "ZVK@2024-07-02"))
+    scan = text[text.index("bronze_quotes.parquet"):]
+    pushed = scan[scan.index("PushedFilters"):].splitlines()[0]
+    assert "EqualTo(symbol,ZVK)" in pushed and "EqualTo(trade_date,2024-07-02)" in pushed

@@ -158,3 +158,10 @@ def test_hot_key_spread_over_deliveries(spark):
     silver = versioning.silver_history(quotes, deliveries)
     counts = {(r["file_id"], r["version"]): r["count"] for r in silver.where(F.col("symbol") == "HOT").groupBy("file_id", "version").count().collect()}
     assert counts == {(1, 1): 10000, (2, 2): 10000, (3, 3): 10000}
+
+
+def test_key_parts():
+    assert versioning.key_parts(" fpt@2024-07-01") == (" fpt", JUL1)
+    assert versioning.key_parts("A@B@2024-07-02") == ("A@B", JUL2)
+    assert versioning.key_parts("no-key") is None
+    assert versioning.key_parts("AAA@2024-02-30") is None
