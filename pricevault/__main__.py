@@ -57,12 +57,14 @@ def _parser() -> argparse.ArgumentParser:
     modified.add_argument("--tables", required=True)
     modified.add_argument("--silver", required=True)
     modified.add_argument("--cutoff")
+    modified.add_argument("--scope", choices=["key", "day"], default="key")
 
     day = commands.add_parser("load-day", help="load the deliveries filed under one day")
     day.add_argument("--tables", required=True)
     day.add_argument("--silver", required=True)
     day.add_argument("--day")
     day.add_argument("--cutoff")
+    day.add_argument("--scope", choices=["key", "day"], default="key")
 
     publish = commands.add_parser("publish", help="publish gold from silver")
     publish.add_argument("--silver", required=True)
@@ -108,7 +110,12 @@ def main(argv: list[str] | None = None) -> int:
         jobs.silver_full_load(spark, args.bronze, tables.deliveries(spark, args.tables), args.silver)
     elif args.command == "load-modified":
         appended = jobs.silver_load_modified(
-            spark, args.silver, tables.quotes(spark, args.tables), tables.deliveries(spark, args.tables), _instant(args.cutoff)
+            spark,
+            args.silver,
+            tables.quotes(spark, args.tables),
+            tables.deliveries(spark, args.tables),
+            _instant(args.cutoff),
+            args.scope,
         )
         print(f"appended {appended.count()} rows")
     elif args.command == "load-day":
@@ -119,6 +126,7 @@ def main(argv: list[str] | None = None) -> int:
             tables.deliveries(spark, args.tables),
             dt.date.fromisoformat(args.day) if args.day else None,
             _instant(args.cutoff),
+            args.scope,
         )
         print(f"appended {appended.count()} rows")
     elif args.command == "publish":

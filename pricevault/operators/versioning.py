@@ -22,6 +22,16 @@ from pricevault.schema import BRONZE_COLUMNS, SILVER_COLUMNS
 KEY_COLUMNS = ["symbol", "trade_date"]
 DELIVERY_ORDER = ["modified_at", "file_id"]
 
+# What a version counts deliveries over: each business key on its own, or a
+# whole trading day (every row of a day in one delivery shares one version).
+SCOPES = {"key": KEY_COLUMNS, "day": ["trade_date"]}
+
+
+def scope_columns(scope: str) -> list[str]:
+    if scope not in SCOPES:
+        raise ValueError(f"scope must be one of {sorted(SCOPES)}, not {scope!r}")
+    return SCOPES[scope]
+
 
 def business_key_expr(symbol: Column, trade_date: Column) -> Column:
     """symbol@yyyy-MM-dd, symbol exactly as stored; null if either part is."""
@@ -68,30 +78,30 @@ def delivery_order(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("file_id", "modified_at")
 
 
-def key_deliveries(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_date, file_id) holding rows, with modified_at."""
-    pairs = quotes.select("symbol", "trade_date", "file_id").distinct()
+def key_deliveries(quotes: DataFrame, deliveries: DataFrame, scope: str = "key") -> DataFrame:
+    """One row per (scope, file_id) holding rows, with modified_at."""
+    pairs = quotes.select(*scope_columns(scope), "file_id").distinct()
     return pairs.join(delivery_order(deliveries), "file_id")
 
 
-def rank_deliveries(pairs: DataFrame, offset: Column | None = None) -> DataFrame:
-    """Number each key's deliveries from 1 in delivery order, plus an offset."""
-    rank = F.row_number().over(Window.partitionBy(*KEY_COLUMNS).orderBy(*DELIVERY_ORDER))
+def rank_deliveries(pairs: DataFrame, offset: Column | None = None, scope: str = "key") -> DataFrame:
+    """Number each scope's deliveries from 1 in delivery order, plus an offset."""
+    rank = F.row_number().over(Window.partitionBy(*scope_columns(scope)).orderBy(*DELIVERY_ORDER))
     version = rank if offset is None else rank + offset
     return pairs.withColumn("version", version.cast("int"))
 
 
-def silver_history(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
+def silver_history(quotes: DataFrame, deliveries: DataFrame, scope: str = "key") -> DataFrame:
     """Every quote row with its key and version: silver as a replay of all
     deliveries in order would leave it."""
-    versions = rank_deliveries(key_deliveries(quotes, deliveries)).drop("modified_at")
-    rows = quotes.join(versions, ["symbol", "trade_date", "file_id"])
+    versions = rank_deliveries(key_deliveries(quotes, deliveries, scope), scope=scope).drop("modified_at")
+    rows = quotes.join(versions, [*scope_columns(scope), "file_id"])
     return with_business_key(rows).select(*SILVER_COLUMNS)
 
 
-def stored_key_versions(silver: DataFrame) -> DataFrame:
-    """Highest stored version per key: how many stored deliveries hold it."""
-    return silver.groupBy(*KEY_COLUMNS).agg(F.max("version").alias("stored_max"))
+def stored_key_versions(silver: DataFrame, scope: str = "key") -> DataFrame:
+    """Highest stored version per scope: how many stored deliveries hold it."""
+    return silver.groupBy(*scope_columns(scope)).agg(F.max("version").alias("stored_max"))
 
 
 def unseen_deliveries(incoming: DataFrame, silver: DataFrame) -> DataFrame:
@@ -100,17 +110,19 @@ def unseen_deliveries(incoming: DataFrame, silver: DataFrame) -> DataFrame:
     return incoming.join(stored_ids, "file_id", "left_anti")
 
 
-def version_incoming(incoming: DataFrame, deliveries: DataFrame, silver: DataFrame) -> DataFrame:
+def version_incoming(incoming: DataFrame, deliveries: DataFrame, silver: DataFrame, scope: str = "key") -> DataFrame:
     """Version incoming quote rows on top of stored silver.
 
-    Deliveries already stored are skipped.  A row's version is its key's
+    Deliveries already stored are skipped.  A row's version is its scope's
     stored maximum (0 when unseen) plus the rank of its delivery among the
-    incoming deliveries holding the key.
+    incoming deliveries holding the scope (by default, the row's key).
     """
+    columns = scope_columns(scope)
     fresh = unseen_deliveries(incoming.select(*BRONZE_COLUMNS), silver)
-    pairs = key_deliveries(fresh, deliveries).join(stored_key_versions(silver), KEY_COLUMNS, "left")
-    versions = rank_deliveries(pairs, F.coalesce(F.col("stored_max"), F.lit(0))).drop("modified_at", "stored_max")
-    rows = fresh.join(versions, ["symbol", "trade_date", "file_id"])
+    pairs = key_deliveries(fresh, deliveries, scope).join(stored_key_versions(silver, scope), columns, "left")
+    offset = F.coalesce(F.col("stored_max"), F.lit(0))
+    versions = rank_deliveries(pairs, offset, scope).drop("modified_at", "stored_max")
+    rows = fresh.join(versions, [*columns, "file_id"])
     return with_business_key(rows).select(*SILVER_COLUMNS)
 
 

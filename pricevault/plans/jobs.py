@@ -94,7 +94,9 @@ def _touched_months(rows: DataFrame) -> DataFrame:
     return rows.select(trade_month(F.col("trade_date")).alias(store.PARTITION)).distinct()
 
 
-def load_deliveries(spark: SparkSession, silver_path: str, rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+def load_deliveries(
+    spark: SparkSession, silver_path: str, rows: DataFrame, deliveries: DataFrame, scope: str = "key"
+) -> DataFrame:
     """Append delivered rows to silver as new versions; returns the appended rows.
 
     Only the silver months the incoming rows touch are read (the semi-join on
@@ -102,14 +104,15 @@ def load_deliveries(spark: SparkSession, silver_path: str, rows: DataFrame, deli
     appended rows are checkpointed before the append, because their plan
     reads the table being appended to; the checkpoint costs one write of the
     batch, never of the stored history.  Into an empty table the rows are
-    written directly and read back."""
+    written directly and read back.  scope "day" numbers the deliveries of a
+    whole trading day together instead of each key on its own."""
     incoming = rows.select(*BRONZE_COLUMNS)
     stored = store.read_silver(spark, silver_path)
     if stored.isEmpty():
-        store.append_silver(versioning.silver_history(incoming, deliveries), silver_path)
+        store.append_silver(versioning.silver_history(incoming, deliveries, scope), silver_path)
         return store.read_silver(spark, silver_path).select(*SILVER_COLUMNS)
     relevant = stored.join(_touched_months(incoming), store.PARTITION, "left_semi").select(*SILVER_COLUMNS)
-    appended = versioning.version_incoming(incoming, deliveries, relevant).checkpoint(eager=True)
+    appended = versioning.version_incoming(incoming, deliveries, relevant, scope).checkpoint(eager=True)
     if not appended.isEmpty():
         store.append_silver(appended, silver_path)
     return appended
@@ -121,6 +124,7 @@ def silver_load_modified(
     rows: DataFrame,
     deliveries: DataFrame,
     cutoff: dt.datetime | None = None,
+    scope: str = "key",
 ) -> DataFrame:
     """Load every delivery modified at or after a cutoff (inclusive) as new versions.
 
@@ -129,7 +133,7 @@ def silver_load_modified(
     if cutoff is None:
         cutoff = defaults.market_day_start(market_today())
     incoming = deliveries.where(F.col("modified_at") >= F.lit(cutoff))
-    return load_deliveries(spark, silver_path, rows_of(rows, incoming), deliveries)
+    return load_deliveries(spark, silver_path, rows_of(rows, incoming), deliveries, scope)
 
 
 def silver_load_day(
@@ -139,6 +143,7 @@ def silver_load_day(
     deliveries: DataFrame,
     day: dt.date | None = None,
     cutoff: dt.datetime | None = None,
+    scope: str = "key",
 ) -> DataFrame:
     """Load the deliveries filed under one day and modified at or after a cutoff.
 
@@ -151,7 +156,7 @@ def silver_load_day(
     incoming = deliveries.where(
         (F.col("modified_at") >= F.lit(cutoff)) & (path_day(F.col("path")) == F.lit(day).cast("date"))
     )
-    return load_deliveries(spark, silver_path, rows_of(rows, incoming), deliveries)
+    return load_deliveries(spark, silver_path, rows_of(rows, incoming), deliveries, scope)
 
 
 def publish_gold(spark: SparkSession, silver_path: str, gold_path: str, changed: DataFrame | None = None) -> DataFrame:

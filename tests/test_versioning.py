@@ -57,6 +57,27 @@ def _versions(df):
     return out
 
 
+# The same scenario numbered per trading day instead of per key.
+EXPECTED_DAY_VERSIONS = {
+    1: {"AAA": 1, "BBB": 1},
+    2: {"AAA": 1, "BBB": 1},
+    3: {"AAA": 2, "BBB": 2, "CCC": 2},
+    4: {"AAA": 3},
+    5: {"AA": 4},
+    6: {"BBB": 2},
+}
+
+
+def test_scenario_day_scope(spark, scratch_dir):
+    quotes, deliveries = _scenario(spark)
+    assert _versions(versioning.silver_history(quotes, deliveries, "day")) == EXPECTED_DAY_VERSIONS
+    path = os.path.join(scratch_dir, "silver")
+    for fid, _, _ in STEPS:
+        one = deliveries.where(F.col("file_id") == fid)
+        jobs.load_deliveries(spark, path, rows_of(quotes, one), deliveries, scope="day")
+    assert _versions(store.read_silver(spark, path)) == EXPECTED_DAY_VERSIONS
+
+
 def test_scenario_batch(spark):
     quotes, deliveries = _scenario(spark)
     silver = versioning.silver_history(quotes, deliveries)
