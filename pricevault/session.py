@@ -36,11 +36,17 @@ def build_session(app_name: str = "pricevault", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder; set from spark.checkpoint.dir, or made
     locally when the session runs in local mode and names none."""
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Spark Connect: the server's own setting applies.
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured

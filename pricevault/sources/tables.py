@@ -34,8 +34,13 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     large row groups would otherwise be parsed by a few tasks.  Large inputs
     already arrive in enough partitions and are left as they are, so no
     shuffle is added at scale."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to the cluster (Spark Connect) keep the input as it is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
