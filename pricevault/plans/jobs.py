@@ -21,7 +21,7 @@ from pricevault.operators.deliveries import rows_of
 from pricevault.plans import defaults
 from pricevault.plans.sql import SILVER_SQL
 from pricevault.schema import BRONZE_COLUMNS, QUOTE_COLUMNS, QUOTE_SCHEMA, SILVER_COLUMNS
-from pricevault.session import work_folder
+from pricevault.session import checkpoint_root, work_folder
 from pricevault.sources import bronze, store, tables
 
 
@@ -71,6 +71,7 @@ def extract_to_bronze(
         first_day, last_day = resolved["from_date"], resolved["to_date"]
     chosen = req.in_period(accepted, first_day, last_day)
     quotes = pg.latest_page_rows(chosen, pages).select(*QUOTE_COLUMNS)
+    checkpoint_root(spark)
     quotes = quotes.checkpoint(eager=True)
     summary = quotes.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"))
     if not quotes.isEmpty():
@@ -106,6 +107,7 @@ def load_deliveries(
     batch, never of the stored history.  Into an empty table the rows are
     written directly and read back.  scope "day" numbers the deliveries of a
     whole trading day together instead of each key on its own."""
+    checkpoint_root(spark)
     incoming = rows.select(*BRONZE_COLUMNS)
     stored = store.read_silver(spark, silver_path)
     if stored.isEmpty():
