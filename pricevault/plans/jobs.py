@@ -57,22 +57,23 @@ def extract_to_bronze(
     latest fetched page wins (then the larger page_id, then the earlier row).
     Rows are filed under their own trade_date; days not written keep their
     files; nothing is written when no row is accepted.  Rejected rows, with
-    their reason, are appended to quarantine_path when one is given."""
+    their reason, are appended to quarantine_path when one is given.  Pages
+    are parsed once: the typed rows are checkpointed and both the accepted
+    quotes and the quarantine are taken from them."""
     resolved = req.resolve_periods(requests).where(F.col("request_id") == F.lit(request_id)).first()
     watched = req.on_watchlist(pages.withColumn("symbol", req.clean_symbol(F.col("symbol"))), watchlist)
-    cells = pg.pages_to_cells(watched)
-    rejects = pg.quote_rejects(cells).withColumn("request_id", F.lit(request_id).cast("long"))
+    checkpoint_root(spark)
+    typed = pg.typed_rows(pg.pages_to_cells(watched)).checkpoint(eager=True)
+    rejects = pg.rejected(typed).withColumn("request_id", F.lit(request_id).cast("long"))
     if quarantine_path is not None:
         rejects.write.mode("append").parquet(quarantine_path)
-    accepted = pg.cells_to_quotes(cells)
+    accepted = pg.accepted(typed)
     if resolved is None:
         first_day, last_day = None, None
     else:
         first_day, last_day = resolved["from_date"], resolved["to_date"]
     chosen = req.in_period(accepted, first_day, last_day)
-    quotes = pg.latest_page_rows(chosen, pages).select(*QUOTE_COLUMNS)
-    checkpoint_root(spark)
-    quotes = quotes.checkpoint(eager=True)
+    quotes = pg.latest_page_rows(chosen, pages).select(*QUOTE_COLUMNS).checkpoint(eager=True)
     summary = quotes.groupBy("trade_date").agg(F.count(F.lit(1)).alias("rows"))
     if not quotes.isEmpty():
         bronze.write_daily(quotes, bronze_root)
