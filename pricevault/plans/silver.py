@@ -202,11 +202,16 @@ GROUP BY trade_date
 
 
 def next_version(spark: SparkSession, tables_dir: str, cutoff=None) -> DataFrame:
-    """The version each incoming key will get on top of stored silver."""
+    """The version each incoming key will get on top of stored silver.
+
+    A key's highest stored version is the number of stored deliveries holding
+    it, so it is counted directly, for the incoming keys only."""
     stored, incoming, _ = _split(spark, tables_dir, cutoff)
     quotes = tables.quotes(spark, tables_dir)
-    stored_silver = versioning.silver_history(rows_of(quotes, stored), stored)
-    return versioning.next_versions(rows_of(quotes, incoming), stored_silver)
+    arriving = rows_of(quotes, incoming)
+    keys = arriving.select("symbol", "trade_date").distinct()
+    held = rows_of(quotes, stored).join(keys, ["symbol", "trade_date"], "left_semi")
+    return versioning.next_versions(arriving, latest.delivery_counts(held))
 
 
 NEXT_VERSION_SQL = f"""
