@@ -105,8 +105,12 @@ def stored_key_versions(silver: DataFrame, scope: str = "key") -> DataFrame:
 
 
 def unseen_deliveries(incoming: DataFrame, silver: DataFrame) -> DataFrame:
-    """Incoming rows whose delivery is not yet stored in silver."""
-    stored_ids = silver.select("file_id").distinct()
+    """Incoming rows whose delivery is not yet stored in silver.
+
+    Only the stored ids among the incoming ones are looked up, so the lookup
+    is as small as the batch."""
+    incoming_ids = incoming.select("file_id").distinct()
+    stored_ids = silver.select("file_id").join(incoming_ids, "file_id", "left_semi").distinct()
     return incoming.join(stored_ids, "file_id", "left_anti")
 
 
@@ -116,10 +120,17 @@ def version_incoming(incoming: DataFrame, deliveries: DataFrame, silver: DataFra
     Deliveries already stored are skipped.  A row's version is its scope's
     stored maximum (0 when unseen) plus the rank of its delivery among the
     incoming deliveries holding the scope (by default, the row's key).
+
+    Stored silver is narrowed once, to the scopes the batch holds, and that
+    slice gives both the stored delivery ids (a stored delivery holds exactly
+    the keys of its incoming copy) and the stored maxima, so a load costs in
+    proportion to its batch, not to the stored history.
     """
     columns = scope_columns(scope)
-    fresh = unseen_deliveries(incoming.select(*BRONZE_COLUMNS), silver)
-    pairs = key_deliveries(fresh, deliveries, scope).join(stored_key_versions(silver, scope), columns, "left")
+    batch = incoming.select(*BRONZE_COLUMNS)
+    held = silver.join(batch.select(*columns).distinct(), columns, "left_semi")
+    fresh = batch.join(held.select("file_id").distinct(), "file_id", "left_anti")
+    pairs = key_deliveries(fresh, deliveries, scope).join(stored_key_versions(held, scope), columns, "left")
     offset = F.coalesce(F.col("stored_max"), F.lit(0))
     versions = rank_deliveries(pairs, offset, scope).drop("modified_at", "stored_max")
     rows = fresh.join(versions, [*columns, "file_id"])
