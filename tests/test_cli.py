@@ -21,3 +21,25 @@ def test_report_and_load(spark, scratch_dir, small_dir):
     assert main(["load-modified", "--tables", small_dir, "--silver", silver, "--cutoff", "2000-01-01T00:00:00"]) == 0
     assert main(["publish", "--silver", silver, "--gold", gold]) == 0
     assert spark.read.parquet(gold).count() == spark.read.parquet(out).count()
+
+
+def test_extract_and_day_load(spark, scratch_dir, small_dir):
+    from pricevault.plans import defaults
+    from pricevault.sources import bronze, tables
+
+    chosen = defaults.latest_paged_request(tables.extract_requests(spark, small_dir), tables.price_pages(spark, small_dir))
+    root = os.path.join(scratch_dir, "bronze")
+    quarantine = os.path.join(scratch_dir, "quarantine")
+    assert main(["extract", "--tables", small_dir, "--bronze", root, "--request", str(chosen["request_id"]), "--quarantine", quarantine]) == 0
+    assert bronze.read_written(spark, root).count() > 0
+
+    silver = os.path.join(scratch_dir, "silver")
+    args = ["load-day", "--tables", small_dir, "--silver", silver, "--day", "2024-07-02", "--cutoff", "2024-07-01T17:00:00+00:00"]
+    assert main(args) == 0
+    assert main([*args, "--scope", "day"]) == 0
+    assert spark.read.parquet(silver).select("file_id").distinct().count() > 0
+
+
+def test_report_shows_rows(capsys, small_dir):
+    assert main(["report", "watchlist_check", "--tables", small_dir, "--show", "3"]) == 0
+    assert "symbol" in capsys.readouterr().out
