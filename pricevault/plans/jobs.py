@@ -162,20 +162,31 @@ def silver_load_day(
     return load_deliveries(spark, silver_path, rows_of(rows, incoming), deliveries, scope)
 
 
-def publish_gold(spark: SparkSession, silver_path: str, gold_path: str, changed: DataFrame | None = None) -> DataFrame:
-    """Publish current quotes for every month the changed silver rows touch.
-
-    Each touched month is recomputed from all of silver and replaces its gold
-    partition; untouched months keep their files.  Without changed rows every
-    month is rebuilt.  Publishing twice leaves the same table.  Returns the
-    gold table read back."""
+def publish_gold(
+    spark: SparkSession,
+    silver_path: str,
+    gold_path: str,
+    changed: DataFrame | None = None,
+    grain: str = store.PARTITION,
+) -> DataFrame:
+    """Publish current quotes for every gold partition the changed silver rows touch.
+
+    Gold is partitioned by month (or by day with grain="day").  Each touched
+    partition is recomputed from all of silver and replaces its files;
+    untouched partitions keep theirs.  Silver is read only for the touched
+    months (the month semi-join prunes its partitions at run time), and with
+    grain="day" only for the touched days within them.  Without changed rows
+    every partition is rebuilt.  Publishing twice leaves the same table.
+    Returns the gold table read back."""
     silver = store.read_silver(spark, silver_path)
     if changed is not None:
         silver = silver.join(_touched_months(changed), store.PARTITION, "left_semi")
+        if grain != store.PARTITION:
+            silver = silver.join(changed.select("trade_date").distinct(), "trade_date", "left_semi")
     current = latest.latest_from_silver(silver.select(*SILVER_COLUMNS))
     if changed is None or not changed.isEmpty():
-        store.overwrite_gold_months(current, gold_path)
-    return store.read_gold(spark, gold_path).drop(store.PARTITION)
+        store.overwrite_gold_partitions(current, gold_path, grain=grain)
+    return store.read_gold(spark, gold_path, grain=grain).drop(grain)
 
 
 def extract_to_bronze_report(spark: SparkSession, tables_dir: str, request_id: int | None = None) -> DataFrame:

@@ -3,8 +3,10 @@
 Silver is append-only history: every delivered quote row with its key and
 version.  Gold holds one current row per (symbol, trade_date).  Both are
 partitioned by month ('YYYY-MM' of trade_date) so a publish rewrites only the
-months it touches and readers prune the rest.  The format is a parameter;
-Parquet is the default because it needs nothing beyond Spark itself.
+months it touches and readers prune the rest.  Gold can instead be
+partitioned by day ('YYYY-MM-DD'), so a publish rewrites only the days it
+touches.  The format is a parameter; Parquet is the default because it needs
+nothing beyond Spark itself.
 """
 
 from __future__ import annotations
@@ -19,14 +21,23 @@ from pricevault.schema import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_
 
 PARTITION = "month"
 DEFAULT_FORMAT = "parquet"
+# Partition columns a table can use, with the format of trade_date they hold.
+GRAINS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
 
-def _with_partition(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(PARTITION, T.StringType(), True)])
+def partition_value(grain: str = PARTITION):
+    """The partition value of a row: its trade_date at the table's grain."""
+    if grain not in GRAINS:
+        raise ValueError(f"partition grain must be one of {sorted(GRAINS)}, not {grain!r}")
+    return F.date_format(F.col("trade_date"), GRAINS[grain])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
-    full = _with_partition(schema)
+def _with_partition(schema: T.StructType, grain: str = PARTITION) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(grain, T.StringType(), True)])
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, grain: str = PARTITION) -> DataFrame:
+    full = _with_partition(schema, grain)
     try:
         return spark.read.format(fmt).schema(full).load(path)
     except AnalysisException as error:
@@ -40,19 +51,22 @@ def read_silver(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> Da
     return _read(spark, path, SILVER_SCHEMA, fmt)
 
 
-def read_gold(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    return _read(spark, path, GOLD_SCHEMA, fmt)
+def read_gold(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION) -> DataFrame:
+    """The gold table with declared types; a missing table reads as empty."""
+    return _read(spark, path, GOLD_SCHEMA, fmt, grain)
 
 
-def _partitioned(rows: DataFrame, columns: list[str]) -> DataFrame:
-    return rows.select(*columns).withColumn(PARTITION, trade_month(F.col("trade_date")))
+def _partitioned(rows: DataFrame, columns: list[str], grain: str = PARTITION) -> DataFrame:
+    if grain == PARTITION:
+        return rows.select(*columns).withColumn(PARTITION, trade_month(F.col("trade_date")))
+    return rows.select(*columns).withColumn(grain, partition_value(grain))
 
 
-def _balanced(rows: DataFrame) -> DataFrame:
-    """Cluster rows by month for the partitioned write.  The rebalance hint lets
-    adaptive execution split a large month over several tasks and merge small
-    ones, so file sizes stay even and no task holds a whole month."""
-    return rows.hint("rebalance", PARTITION)
+def _balanced(rows: DataFrame, grain: str = PARTITION) -> DataFrame:
+    """Cluster rows by partition for the partitioned write.  The rebalance hint
+    lets adaptive execution split a large partition over several tasks and
+    merge small ones, so file sizes stay even and no task holds a whole month."""
+    return rows.hint("rebalance", grain)
 
 
 def append_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
@@ -86,14 +100,15 @@ def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> N
     )
 
 
-def overwrite_gold_months(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Replace the gold months present in rows; other months keep their files."""
-    out = _partitioned(rows, GOLD_COLUMNS)
+def overwrite_gold_partitions(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION) -> None:
+    """Replace the gold partitions (months, or days) present in rows; the
+    others keep their files."""
+    out = _partitioned(rows, GOLD_COLUMNS, grain)
     (
-        _balanced(out)
+        _balanced(out, grain)
         .write.format(fmt)
         .mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION)
+        .partitionBy(grain)
         .save(path)
     )
