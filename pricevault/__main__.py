@@ -5,7 +5,7 @@
   python -m pricevault full-load --tables DIR --bronze ROOT --silver PATH
   python -m pricevault load-modified --tables DIR --silver PATH [--cutoff ISO-INSTANT]
   python -m pricevault load-day --tables DIR --silver PATH [--day YYYY-MM-DD] [--cutoff ISO-INSTANT]
-  python -m pricevault publish --silver PATH --gold PATH
+  python -m pricevault publish --silver PATH --gold PATH [--grain month|day]
   python -m pricevault stream --landing DIR --silver PATH --checkpoint DIR [--gold PATH]
   python -m pricevault stream-bronze --bronze ROOT --tables DIR --silver PATH --checkpoint DIR
 
@@ -69,12 +69,14 @@ def _parser() -> argparse.ArgumentParser:
     publish = commands.add_parser("publish", help="publish gold from silver")
     publish.add_argument("--silver", required=True)
     publish.add_argument("--gold", required=True)
+    publish.add_argument("--grain", choices=["month", "day"], default="month", help="gold partition grain")
 
     stream = commands.add_parser("stream", help="version landed deliveries as they arrive")
     stream.add_argument("--landing", required=True)
     stream.add_argument("--silver", required=True)
     stream.add_argument("--checkpoint", required=True)
     stream.add_argument("--gold")
+    stream.add_argument("--grain", choices=["month", "day"], default="month", help="gold partition grain")
     stream.add_argument("--files-per-batch", type=int, default=100)
 
     csv_stream = commands.add_parser("stream-bronze", help="version bronze CSV files as the writer lands them")
@@ -130,12 +132,14 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"appended {appended.count()} rows")
     elif args.command == "publish":
-        jobs.publish_gold(spark, args.silver, args.gold)
+        jobs.publish_gold(spark, args.silver, args.gold, grain=args.grain)
     elif args.command == "stream":
         from pricevault.streaming import incremental
 
         if args.gold:
-            query = incremental.start_gold_stream(spark, args.landing, args.silver, args.gold, args.checkpoint, args.files_per_batch)
+            query = incremental.start_gold_stream(
+                spark, args.landing, args.silver, args.gold, args.checkpoint, args.files_per_batch, args.grain
+            )
         else:
             query = incremental.start_silver_stream(spark, args.landing, args.silver, args.checkpoint, args.files_per_batch)
         query.awaitTermination()

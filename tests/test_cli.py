@@ -21,6 +21,9 @@ def test_report_and_load(spark, scratch_dir, small_dir):
     assert main(["load-modified", "--tables", small_dir, "--silver", silver, "--cutoff", "2000-01-01T00:00:00"]) == 0
     assert main(["publish", "--silver", silver, "--gold", gold]) == 0
     assert spark.read.parquet(gold).count() == spark.read.parquet(out).count()
+    daily = os.path.join(scratch_dir, "gold-daily")
+    assert main(["publish", "--silver", silver, "--gold", daily, "--grain", "day"]) == 0
+    assert spark.read.parquet(daily).count() == spark.read.parquet(out).count()
 
 
 def test_extract_and_day_load(spark, scratch_dir, small_dir):
