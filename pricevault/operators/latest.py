@@ -92,9 +92,7 @@ def top_version_row(silver: DataFrame, key: str) -> DataFrame:
 
 
 def latest_per_symbol(gold: DataFrame) -> DataFrame:
-    """Each symbol's gold row on its greatest trade_date."""
-    best = F.max(F.struct("trade_date", *[c for c in gold.columns if c not in ("symbol", "trade_date")]))
-    picked = gold.groupBy("symbol").agg(best.alias("row"))
-    return picked.select("symbol", *[F.col(f"row.{c}").alias(c) for c in gold.columns if c != "symbol"]).select(
-        *gold.columns
-    )
+    """Each symbol's gold row on its greatest trade_date: a row_number top-1 per
+    symbol, limited to one row per symbol in each task before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy("symbol").orderBy(F.col("trade_date").desc()))
+    return gold.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
