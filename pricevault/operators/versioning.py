@@ -149,9 +149,12 @@ def next_versions(incoming: DataFrame, silver: DataFrame) -> DataFrame:
 def classify_seen(incoming: DataFrame, stored_quotes: DataFrame) -> DataFrame:
     """Per distinct (file_id, key) of incoming rows: does a stored delivery hold the key?
 
-    Keys are compared by equality of (symbol, trade_date)."""
+    Keys are compared by equality of (symbol, trade_date).  Stored rows are
+    narrowed to the incoming keys first, so the work follows the batch."""
     pairs = incoming.select("file_id", *KEY_COLUMNS).distinct()
-    held = stored_quotes.select(*KEY_COLUMNS).distinct().withColumn("seen", F.lit(True))
+    keys = pairs.select(*KEY_COLUMNS).distinct()
+    held = stored_quotes.join(keys, KEY_COLUMNS, "left_semi").select(*KEY_COLUMNS).distinct()
+    held = held.withColumn("seen", F.lit(True))
     joined = pairs.join(held, KEY_COLUMNS, "left")
     return joined.select(
         "file_id",
