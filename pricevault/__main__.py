@@ -1,6 +1,6 @@
 """Command line: run a report or a load job.
 
-  python -m pricevault report NAME --tables DIR [--out PATH] [--show N]
+  python -m pricevault report NAME --tables DIR [--param NAME=VALUE ...] [--out PATH] [--show N]
   python -m pricevault extract --tables DIR --bronze ROOT --request ID [--quarantine PATH]
   python -m pricevault full-load --tables DIR --bronze ROOT --silver PATH
   python -m pricevault load-modified --tables DIR --silver PATH [--cutoff ISO-INSTANT]
@@ -32,6 +32,32 @@ def _instant(text: str | None):
     return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
 
+def _param_value(text: str):
+    """A report parameter from the command line: an ISO instant, an ISO date,
+    an integer, or text."""
+    if "T" in text:
+        try:
+            return _instant(text)
+        except ValueError:
+            pass
+    for parse in (dt.date.fromisoformat, int):
+        try:
+            return parse(text)
+        except ValueError:
+            continue
+    return text
+
+
+def _params(pairs: list[str]) -> dict:
+    params = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep:
+            raise SystemExit(f"--param wants NAME=VALUE, not {pair!r}")
+        params[name] = _param_value(value)
+    return params
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pricevault", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -39,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     report = commands.add_parser("report", help="run a named report")
     report.add_argument("name", choices=sorted(REPORTS))
     report.add_argument("--tables", required=True)
+    report.add_argument("--param", action="append", default=[], help="a plan parameter, e.g. cutoff=2024-12-02T00:00:00+07:00")
     report.add_argument("--out", help="write the result here as Parquet")
     report.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
 
@@ -92,7 +119,7 @@ def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = build_session()
     if args.command == "report":
-        result = REPORTS[args.name](spark, args.tables)
+        result = REPORTS[args.name](spark, args.tables, **_params(args.param))
         if args.out:
             result.write.mode("overwrite").parquet(args.out)
         else:

@@ -46,3 +46,18 @@ def test_extract_and_day_load(spark, scratch_dir, small_dir):
 def test_report_shows_rows(capsys, small_dir):
     assert main(["report", "watchlist_check", "--tables", small_dir, "--show", "3"]) == 0
     assert "symbol" in capsys.readouterr().out
+
+
+def test_report_parameters(spark, scratch_dir, small_dir):
+    import datetime as dt
+
+    from pricevault.__main__ import _param_value
+
+    assert _param_value("2024-07-02") == dt.date(2024, 7, 2)
+    assert _param_value("2024-07-02T00:00:00+07:00") == dt.datetime(2024, 7, 1, 17, tzinfo=dt.timezone.utc)
+    assert _param_value("42") == 42 and _param_value("AAA@2024-07-02") == "AAA@2024-07-02"
+    out = os.path.join(scratch_dir, "period")
+    args = ["report", "filter_period", "--tables", small_dir, "--param", "first_day=2024-07-01", "--param", "last_day=2024-07-02", "--out", out]
+    assert main(args) == 0
+    days = {r[0] for r in spark.read.parquet(out).select("trade_date").distinct().collect()}
+    assert days and days <= {dt.date(2024, 7, 1), dt.date(2024, 7, 2)}
