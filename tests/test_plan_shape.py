@@ -99,3 +99,27 @@ def test_key_lookup_reaches_the_scan(spark, small_dir):
     scan = text[text.index("bronze_quotes.parquet"):]
     pushed = scan[scan.index("PushedFilters"):].splitlines()[0]
     assert "EqualTo(symbol,ZVK)" in pushed and "EqualTo(trade_date,2024-07-02)" in pushed
+
+
+def test_preview_is_a_top_k(spark, small_dir):
+    text = _plan(silver.preview_recent(spark, small_dir))
+    assert "TakeOrderedAndProject" in text and "rangepartitioning" not in text
+
+
+def test_global_sort_has_tie_breakers(spark, small_dir):
+    text = _plan(silver.sort_date_symbol(spark, small_dir))
+    line = next(l for l in text.splitlines() if "rangepartitioning(" in l)
+    assert "trade_date" in line and "symbol" in line and "file_id" in line and "version" in line
+
+
+def test_broadcast_only_within_checked_size(spark):
+    from pricevault.operators import requests as req
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    left = spark.range(100).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in _plan(left.join(req.broadcast_if_small(small, 10), "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(left.join(req.broadcast_if_small(small, 3), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
