@@ -8,7 +8,7 @@ REPORTS = {
     fn.__name__: fn
     for fn in (
         gold.gold_latest, gold.gold_as_of, gold.latest_quote_per_symbol, gold.filter_period, gold.filter_watchlist,
-        gold.period_quotes, gold.period_summary, gold.symbol_coverage, gold.market_breadth,
+        gold.period_quotes, gold.period_summary, gold.symbol_coverage, gold.market_breadth, gold.close_gap_report,
         silver.silver_history, silver.business_key, silver.initial_version, silver.key_version_index,
         silver.filter_key_contains, silver.filter_key_equals, silver.latest_version, silver.latest_rows_join,
         silver.sort_date_symbol, silver.sort_date_version, silver.top_version_for_key, silver.preview_recent,
