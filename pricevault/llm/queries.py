@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.llm import mixing, simhash, vectors
+from pricevault.llm import chunks, edit_fingerprints, language_model, mixing, pieces, simhash, token_counts, toxicity, vectors
 from pricevault.llm.tables import read
 
 
@@ -31,3 +31,49 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = mixing.quality_weights(read(spark, tables_dir, "labels")).withColumnRenamed("doc_id", "labelled_id")
     weighted = docs.join(weights, docs["doc_id"] == weights["labelled_id"], "left").drop("labelled_id")
     return mixing.mix(weighted, quality=F.col("quality_weight")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of several lines that earlier ones have."""
+    return chunks.remove_repeated(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def token_counts_of_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 2048) -> DataFrame:
+    """Exact token counts of whole texts, and what of them fits the limit."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    counted = token_counts.count_documents(docs, vocabulary, budget=limit)
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"), "fits_chars")
+
+
+def edited_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of documents and of edited copies, and how near they are."""
+    compared = edit_fingerprints.compare_with_next(read(spark, tables_dir, "documents"))
+    return compared.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next", "edited_is_candidate")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return encode(read(spark, tables_dir, "documents"), tokenizer_dir)
+
+
+def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = pieces.encode_documents(docs, model)
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"), "corrected")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probabilities of whole texts under models of four fifths of them."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = language_model.score_documents(docs, ~toxicity.held_out(F.col("doc_id"), part=1))
+    return scored.withColumn("held_out", toxicity.held_out(F.col("doc_id"), part=1)).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to be labelled toxic, learned from four fifths of the labels."""
+    docs, labels = read(spark, tables_dir, "documents"), read(spark, tables_dir, "labels")
+    held_out = toxicity.held_out(F.col("doc_id"))
+    model = toxicity.learn(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
