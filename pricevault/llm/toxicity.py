@@ -4,9 +4,9 @@ The weights are learned by FTRL-proximal: every weight has a learning rate of
 its own, which falls as its feature is seen, and an L1 penalty leaves weights of
 exactly zero on features that don't matter.  The few others go to all tasks.
 
-Learning uses a sample of labelled documents of a bounded size, dealt into
-shards that learn by themselves; their weights are averaged.  Scoring reads
-every text whole.
+Learning takes a few passes over a sample of labelled documents of a bounded
+size.  The sample may be dealt into shards, whose weights are averaged; one
+shard learns best.  Scoring reads every text whole.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ WEIGHTS = "feature bigint, weight double"
 class Rates:
     """FTRL-proximal settings: learning rate alpha / (beta + root of summed squares), penalties l1 and l2."""
 
-    alpha: float = 0.5
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 4.0
     l2: float = 0.1
 
 
@@ -49,7 +49,7 @@ def features(text: str | None) -> np.ndarray:
 
 
 def train(texts: Iterator[tuple[str | None, int]], rates: Rates) -> tuple[np.ndarray, np.ndarray]:
-    """(features, weights) that are not zero after one pass over (text, label)."""
+    """(features, weights) that are not zero after (text, label) examples in turn."""
     z, n = np.zeros(1 << BITS, np.float32), np.zeros(1 << BITS, np.float32)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
@@ -68,18 +68,18 @@ def train(texts: Iterator[tuple[str | None, int]], rates: Rates) -> tuple[np.nda
     return seen[w != 0], w[w != 0].astype(np.float64)
 
 
-def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, shards: int = 4, rates: Rates = Rates()) -> tuple[np.ndarray, np.ndarray]:
+def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, shards: int = 1, passes: int = 2, rates: Rates = Rates()) -> tuple[np.ndarray, np.ndarray]:
     """Weights from labels(doc_id, toxic), of which at most most_examples, chosen
     by a hash of doc_id, are used.  Labels without doc_id or value, or whose
     document is missing, teach nothing."""
     chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("label")).orderBy(F.xxhash64(F.lit(3), "labelled"), "label").limit(most_examples)
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled")).withColumn("turn", F.explode(F.sequence(F.lit(1), F.lit(passes))))
 
     def shard(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found, weights = train(((t, y) for b in batches for t, y in zip(b["text"], b["label"])), rates)
         yield pd.DataFrame({"feature": found, "weight": weights})
 
-    dealt = examples.repartition(shards, F.pmod(F.xxhash64("doc_id"), F.lit(shards))).sortWithinPartitions(F.xxhash64(F.lit(5), "doc_id"), "label", "text")
+    dealt = examples.repartition(shards, F.pmod(F.xxhash64("doc_id"), F.lit(shards))).sortWithinPartitions("turn", F.xxhash64("turn", "doc_id"), "label", "text")
     mean = dealt.select("text", "label").mapInPandas(shard, WEIGHTS).groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).orderBy("feature").toPandas()
     return mean["feature"].to_numpy(np.int64), mean["weight"].to_numpy(np.float64)
 
