@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.llm import chunks, mixing, pieces, simhash, toxicity
+from pricevault.llm import chunks, mixing, pieces, queries, simhash, toxicity
 from pricevault.llm.tables import read
 from pricevault.session import work_folder
 
@@ -36,11 +36,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it; one taken in part is there whole."""
-    weights = mixing.quality_weights(read(spark, tables_dir, "labels")).withColumnRenamed("doc_id", "labelled_id")
-    weighted = docs.join(weights, F.col("doc_id") == F.col("labelled_id"), "left").drop("labelled_id")
-    mixed = mixing.mix(weighted, quality=F.col("quality_weight")).where("taken > 0")
+    measured = mixing.measure(docs)
+    mixed = queries.mix_by_quality(measured, read(spark, tables_dir, "labels")).where("taken > 0")
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), times))).select(*docs.columns)
+    taken = mixed.select(F.col("doc_id").alias("id"), F.col("chance").alias("of"), F.explode(F.sequence(F.lit(1), times)))
+    # No two documents are equal after the stage before, so each matches its own row only.
+    return measured.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("chance") == F.col("of"))).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -53,21 +53,28 @@ def targets(sizes: DataFrame, weights: Sequence[float], share: float, most_epoch
     return shared.select("source", "source_size", F.least("limit", F.col("level") * F.col("source_weight")).alias("target"))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: int = 2, quality: Column | None = None, seed: int = 17) -> DataFrame:
-    """The documents with columns size, source_size, target and taken.
+def measure(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The documents with columns size, in words, and chance, a random number between
+    0 and 1 made from doc_id and text.  mix() needs no text besides, so select what
+    else is needed before joining weights."""
+    chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    return docs.withColumn("size", word_count(F.col("text"))).withColumn("chance", chance)
+
+
+def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most_epochs: int = 2, quality: Column | None = None) -> DataFrame:
+    """The measured documents with columns source_size, target and taken.
 
     taken is how many of the document's words the mix takes, repeats counted:
     whole multiples of size, but for the one document per source at which the
     budget ends, of which the first words are taken.  quality is a positive
     weight per document (null: 1); twice the weight makes a document twice as
-    likely to come early in the sample.  Keys are hashes of doc_id and text, so
-    reruns agree; rows that repeat both are interchangeable.  Null and empty
+    likely to come early in the sample.  Reruns agree; rows that repeat both
+    doc_id and text are interchangeable.  Null and empty
     texts have size 0 and nothing is taken of them.  docs must not have columns
     of the added names or ending in an underscore.
     """
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weight = F.greatest(F.coalesce(quality if quality is not None else F.lit(1.0), F.lit(1.0)), F.lit(1e-9))
-    keyed = docs.withColumn("size", word_count(F.col("text"))).withColumn("key_", -F.log(chance) / weight)
+    keyed = docs.withColumn("key_", -F.log("chance") / weight)
     keyed = keyed.withColumn("range_", F.floor((1 - F.exp(-F.col("key_"))) * (RANGES - 1)).cast("int"))
 
     ranges = keyed.groupBy("source", "range_").agg(F.sum("size").alias("range_size"))
@@ -85,7 +92,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.
     budget = F.round(F.col("target") - epochs * F.col("source_size")).cast("bigint")
     sampled = F.greatest(F.lit(0), F.least("size", budget - F.col("ahead_") - F.coalesce(F.sum("size").over(within), F.lit(0))))
     placed = keyed.join(offsets, F.col("source").eqNullSafe(F.col("source_")) & (F.col("range_") == F.col("in_range_")))
-    return placed.withColumn("taken", (epochs * F.col("size") + sampled).cast("bigint")).select(*docs.columns, "size", "source_size", "target", "taken")
+    return placed.withColumn("taken", (epochs * F.col("size") + sampled).cast("bigint")).select(*docs.columns, "source_size", "target", "taken")
 
 
 def quality_weights(labels: DataFrame) -> DataFrame:

@@ -27,10 +27,15 @@ def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources at weights 5, 2, 1 takes."""
-    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "source")
-    weights = mixing.quality_weights(read(spark, tables_dir, "labels")).withColumnRenamed("doc_id", "labelled_id")
-    weighted = docs.join(weights, docs["doc_id"] == weights["labelled_id"], "left").drop("labelled_id")
-    return mixing.mix(weighted, quality=F.col("quality_weight")).select("doc_id", "size", "source_size", "target", "taken")
+    docs = mixing.measure(read(spark, tables_dir, "documents"))
+    return mix_by_quality(docs, read(spark, tables_dir, "labels")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mix_by_quality(measured: DataFrame, labels: DataFrame) -> DataFrame:
+    """The mix of measured documents in which those labelled good come first."""
+    weights = mixing.quality_weights(labels).withColumnRenamed("doc_id", "labelled_id")
+    weighted = measured.select("doc_id", "source", "size", "chance").join(weights, F.col("doc_id") == F.col("labelled_id"), "left")
+    return mixing.mix(weighted.drop("labelled_id"), quality=F.col("quality_weight"))
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

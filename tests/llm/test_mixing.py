@@ -32,7 +32,7 @@ def documents(spark):
 
 def test_targets_and_taken(spark):
     docs, rows = documents(spark)
-    out = mixing.mix(docs).collect()
+    out = mixing.mix(mixing.measure(docs)).collect()
     assert len(out) == len(rows)
     sizes = {}
     for _, text, source in rows:
@@ -47,17 +47,17 @@ def test_targets_and_taken(spark):
         taken[r.source] = taken.get(r.source, 0) + r.taken
     for source, words in taken.items():
         assert abs(words - expected[source]) <= 0.5
-    assert sorted(map(str, out)) == sorted(map(str, mixing.mix(docs.repartition(7)).collect()))
+    assert sorted(map(str, out)) == sorted(map(str, mixing.mix(mixing.measure(docs.repartition(7))).collect()))
 
 
 def test_better_documents_come_first(spark):
     docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("one two").alias("text"), F.lit("s").alias("source"), (F.col("id") % 2 * 3 + 1).alias("good"))
-    out = mixing.mix(docs, share=0.3, quality=F.col("good")).groupBy("good").agg(F.sum("taken").alias("t")).collect()
+    out = mixing.mix(mixing.measure(docs), share=0.3, quality=F.col("good")).groupBy("good").agg(F.sum("taken").alias("t")).collect()
     share = {r.good: r.t for r in out}
     assert share[4] > 2.5 * share[1]
 
 
 def test_empty_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, target_ int")
-    assert mixing.mix(docs).columns == [*docs.columns, "size", "source_size", "target", "taken"]
-    assert mixing.mix(docs).count() == 0
+    assert mixing.mix(mixing.measure(docs)).columns == [*docs.columns, "size", "chance", "source_size", "target", "taken"]
+    assert mixing.mix(mixing.measure(docs)).count() == 0
