@@ -189,9 +189,9 @@ def _planes(fps: np.ndarray, row_at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """planes[k][w]: bit k of the 64 fingerprints of word w; used[w]: its lanes that hold one."""
     padded = np.where(row_at >= 0, fps[row_at], np.uint64(0)).astype("<u8")
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, LANES, 8), axis=2, bitorder="little")
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").reshape(LANES, -1).view("<u8")
+    planes = np.ascontiguousarray(np.packbits(np.ascontiguousarray(bits.transpose(2, 0, 1)), axis=2, bitorder="little")).view("<u8").reshape(LANES, -1)
     used = np.packbits((row_at >= 0).reshape(-1, LANES), axis=1, bitorder="little").reshape(-1).view("<u8")
-    return np.ascontiguousarray(planes), used
+    return planes, used
 
 
 def _within(planes, used, fp, asking, asked, radius):

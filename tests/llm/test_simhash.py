@@ -59,6 +59,14 @@ def test_bit_sliced_groups(radius):
     assert simhash.bit_sliced_groups(np.array(fps, np.uint64), tiles, radius).tolist() == expected
 
 
+@pytest.mark.parametrize("n,groups", [(2, 1), (65, 1), (128, 64), (900, 1)])
+def test_planes_of_any_shape(n, groups):
+    fps = np.arange(n, dtype=np.uint64) << np.uint64(40)
+    tiles = np.sort(np.arange(n) % groups)
+    labels = simhash.bit_sliced_groups(fps, tiles, 7)
+    assert len(set(labels.tolist())) == groups
+
+
 @pytest.mark.parametrize("blocks,tile", [(5, 1 << 13), (6, 1 << 13), (5, 16)])
 def test_no_link_is_lost(spark, monkeypatch, blocks, tile):
     monkeypatch.setattr(simhash, "TILE", tile)
