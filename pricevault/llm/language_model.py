@@ -25,7 +25,7 @@ from pricevault.llm.tables import settled
 
 DEPTH = 5
 #: Nodes and words that are sent to all tasks at most: 24 and 16 bytes each.
-MOST_NODES = 1 << 22
+MOST_NODES = 1 << 21
 MOST_WORDS = 1 << 19
 #: Bytes that are laid out and looked up at once (a longer text counts alone).
 BYTES_AT_ONCE = 1 << 21
@@ -144,15 +144,15 @@ def build_tree(sequences: DataFrame) -> DataFrame:
 
 
 def most_frequent(counted: DataFrame, n: str, most: int) -> DataFrame:
-    """Rows with the largest n, as many as fit `most` when cut at a power of two."""
-    classes = counted.groupBy(F.floor(F.log2(n)).cast("int").alias("class")).count().orderBy(F.desc("class")).collect()
+    """Rows with the largest n, as many as fit `most` when cut between quarters of a power of two."""
+    classes = counted.groupBy(F.floor(4 * F.log2(n)).cast("int").alias("class")).count().orderBy(F.desc("class")).collect()
     room, least = most, None
     for row in classes:
         room -= row["count"]
         if room < 0:
             break
         least = row["class"]
-    return counted.where(F.lit(False) if least is None else F.col(n) >= (1 << least))
+    return counted.where(F.lit(False) if least is None else F.floor(4 * F.log2(n)) >= least)
 
 
 class Tree:
@@ -171,9 +171,9 @@ class Tree:
         if len(new):
             if len(self.known) > REMEMBERED:
                 self.known, self.logs, new = np.empty(0, np.uint64), np.empty(0), asked
-            both, logs = np.r_[self.known, new], np.r_[self.logs, self._mix(new)]
-            order = np.argsort(both, kind="stable")
-            self.known, self.logs = both[order], logs[order]
+            at = np.searchsorted(self.known, new)
+            self.logs = np.insert(self.logs, at, self._mix(new))
+            self.known = np.insert(self.known, at, new)
         return self.logs[np.searchsorted(self.known, asked)][place]
 
     def _mix(self, sequences: np.ndarray) -> np.ndarray:
@@ -205,12 +205,12 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     counted = settled(count(docs.where(learns)))
-    tree = most_frequent(build_tree(counted.where("kind = 'bytes'")), "seen", MOST_NODES).select("node", "one", "own").toPandas()
+    tree = most_frequent(build_tree(counted.where("kind = 'bytes'")), "seen", MOST_NODES).select("node", "one", "own").toArrow()
     words = counted.where("kind = 'word'").select("item", F.col("n").alias("times"))
     tokens, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
-    frequent = most_frequent(words, "times", MOST_WORDS).orderBy("item").toPandas()
+    frequent = most_frequent(words, "times", MOST_WORDS).orderBy("item").toArrow()
     whole = tokens + 0.5 * (distinct + 1)
-    shared = spark.sparkContext.broadcast((tree["node"].to_numpy(np.int64), tree["one"].to_numpy(np.float64), tree["own"].to_numpy(np.float64), frequent["item"].to_numpy(np.int64), frequent["times"].to_numpy(np.int64)))
+    shared = spark.sparkContext.broadcast(tuple(c.to_numpy() for c in (*tree.columns, *frequent.columns)))
     del tree, frequent
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +233,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "known", "logs", "score", "rare"])
                 done += n
 
-    scored = settled(docs.select("doc_id", "text").mapInArrow(run, SCORED)).withColumn("row", F.monotonically_increasing_id())
+    scored = settled(docs.select("doc_id", "text").mapInArrow(run, SCORED).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("item")).join(words, "item", "left")
     rest = rare.groupBy("row").agg(F.count("times").alias("more_known"), F.sum(F.log10((F.coalesce("times", F.lit(0)) + 0.5) / whole)).alias("more_logs"))
     return scored.join(rest, "row", "left").select(

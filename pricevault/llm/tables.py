@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricevault.session import checkpoint_root
+from pricevault.session import work_folder
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -12,8 +12,8 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """The same rows, computed once and kept in spark.checkpoint.dir, where they
-    survive lost executors.  Spark removes them when the frame is no longer
-    referenced if spark.cleaner.referenceTracking.cleanCheckpoints is on."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    """The same rows, computed once and kept as Parquet in the shared folder that
+    spark.checkpoint.dir names, where they survive lost executors."""
+    path = work_folder(df.sparkSession, "settled")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -80,8 +80,8 @@ def learn(docs: DataFrame, labels: DataFrame, most_examples: int = 20_000, shard
         yield pd.DataFrame({"feature": found, "weight": weights})
 
     dealt = examples.repartition(shards, F.pmod(F.xxhash64("doc_id"), F.lit(shards))).sortWithinPartitions("turn", F.xxhash64("turn", "doc_id"), "label", "text")
-    mean = dealt.select("text", "label").mapInPandas(shard, WEIGHTS).groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).orderBy("feature").toPandas()
-    return mean["feature"].to_numpy(np.int64), mean["weight"].to_numpy(np.float64)
+    mean = dealt.select("text", "label").mapInPandas(shard, WEIGHTS).groupBy("feature").agg((F.sum("weight") / shards).alias("weight")).orderBy("feature").toArrow()
+    return mean["feature"].to_numpy(), mean["weight"].to_numpy()
 
 
 def score(text: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:
