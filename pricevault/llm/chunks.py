@@ -49,11 +49,10 @@ def remove_repeated(docs: DataFrame, least_words: int = 12) -> DataFrame:
     Null texts stay null.  docs must not have columns that end in an underscore.
     """
     keyed = docs.withColumn("key_", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    chunks = _list_chunks(keyed, least_words)
     # Equal chunks meet under their bytes; a hash that stands for two texts removes nothing.
-    equal = chunks.groupBy("hash_", "chunk").agg(F.min("key_").alias("first_"), F.count("*").alias("times_"))
+    equal = _list_chunks(keyed, least_words, with_text=True).groupBy("hash_", "chunk").agg(F.min("key_").alias("first_"), F.count("*").alias("times_"))
     repeated = equal.groupBy("hash_").agg(F.count("*").alias("texts_"), F.min("first_").alias("first_"), F.sum("times_").alias("times_")).where("texts_ = 1 and times_ > 1").select("hash_", "first_")
-    own = chunks.select("key_", "hash_").distinct().join(repeated, "hash_")
+    own = _list_chunks(keyed, least_words, with_text=False).select("key_", "hash_").distinct().join(repeated, "hash_")
     lists = own.groupBy("key_").agg(
         F.collect_list(F.when(F.col("key_") != F.col("first_"), F.col("hash_"))).alias("gone_"),
         F.collect_list(F.when(F.col("key_") == F.col("first_"), F.col("hash_"))).alias("once_"),
@@ -69,12 +68,12 @@ def remove_repeated(docs: DataFrame, least_words: int = 12) -> DataFrame:
     return kept.select(*columns, F.col("kept_.removed").alias("removed_chunks"), "repeats_of")
 
 
-def _list_chunks(keyed: DataFrame, least_words: int) -> DataFrame:
+def _list_chunks(keyed: DataFrame, least_words: int, with_text: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 keys, texts = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)
-                rows = [(key, chunk_hash(chunk), chunk.strip()) for key, text in zip(keys, texts) for chunk in cut(text or "") if len(chunk.split()) >= least_words]
+                rows = [(key, chunk_hash(chunk), chunk.strip() if with_text else None) for key, text in zip(keys, texts) for chunk in cut(text or "") if len(chunk.split()) >= least_words]
                 columns = list(zip(*rows)) or [[]] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names=["key_", "hash_", "chunk"])
 
