@@ -94,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--scope", choices=["key", "day"], default="key")
 
     publish = commands.add_parser("publish", help="publish gold from silver")
+    publish.add_argument("--tables", help="folder with the delivery log, which tells the latest delivery after a full load")
     publish.add_argument("--silver", required=True)
     publish.add_argument("--gold", required=True)
     publish.add_argument("--grain", choices=["month", "day"], default="month", help="gold partition grain")
@@ -134,7 +135,7 @@ def main(argv: list[str] | None = None) -> int:
             args.request,
             args.quarantine,
         )
-        done.summary.orderBy("trade_date").show(1000)
+        done.summary.orderBy("trade_date").show(done.summary.count())
     elif args.command == "full-load":
         jobs.silver_full_load(spark, args.bronze, tables.deliveries(spark, args.tables), args.silver)
     elif args.command == "load-modified":
@@ -159,7 +160,8 @@ def main(argv: list[str] | None = None) -> int:
         )
         print(f"appended {appended.count()} rows")
     elif args.command == "publish":
-        jobs.publish_gold(spark, args.silver, args.gold, grain=args.grain)
+        log = tables.deliveries(spark, args.tables) if args.tables else None
+        jobs.publish_gold(spark, args.silver, args.gold, grain=args.grain, deliveries=log)
     elif args.command == "stream":
         from pricevault.streaming import incremental
 

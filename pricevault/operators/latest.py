@@ -64,10 +64,17 @@ def latest_quotes_as_of(quotes: DataFrame, deliveries: DataFrame, instant) -> Da
     return latest_quotes(quotes, counted)
 
 
-def latest_from_silver(silver: DataFrame) -> DataFrame:
+def latest_from_silver(silver: DataFrame, deliveries: DataFrame | None = None) -> DataFrame:
     """Gold computed from versioned silver rows: the first row at each key's
-    highest version, which is also the key's delivery count."""
-    picked = _first_per_key(silver, [F.col("version").desc(), *_measure_order()])
+    highest version, which is also the key's delivery count.
+
+    After a full load all rows have version 1; then the latest delivery's
+    values win, by modification time if the delivery log is given, else by file_id."""
+    order = [F.col("version").desc(), F.col("file_id").desc(), *_measure_order()]
+    if deliveries is not None:
+        silver = silver.join(delivery_order(deliveries), "file_id", "left")
+        order.insert(1, F.col("modified_at").desc_nulls_last())
+    picked = _first_per_key(silver, order)
     key = business_key_expr(F.col("symbol"), F.col("trade_date")).alias("key")
     return picked.select("symbol", "trade_date", "version", *MEASURES, key)
 

@@ -104,37 +104,33 @@ def stored_key_versions(silver: DataFrame, scope: str = "key") -> DataFrame:
     return silver.groupBy(*scope_columns(scope)).agg(F.max("version").alias("stored_max"))
 
 
-def unseen_deliveries(incoming: DataFrame, silver: DataFrame) -> DataFrame:
-    """Incoming rows whose delivery is not yet stored in silver.
-
-    Only the stored ids among the incoming ones are looked up, so the lookup
-    is as small as the batch."""
-    incoming_ids = incoming.select("file_id").distinct()
-    stored_ids = silver.select("file_id").join(incoming_ids, "file_id", "left_semi").distinct()
-    return incoming.join(stored_ids, "file_id", "left_anti")
-
-
-def version_incoming(incoming: DataFrame, deliveries: DataFrame, silver: DataFrame, scope: str = "key") -> DataFrame:
+def version_incoming(
+    incoming: DataFrame, deliveries: DataFrame, silver: DataFrame, scope: str = "key", also: tuple[str, ...] = ()
+) -> DataFrame:
     """Version incoming quote rows on top of stored silver.
 
-    Deliveries already stored are skipped.  A row's version is its scope's
-    stored maximum (0 when unseen) plus the rank of its delivery among the
-    incoming deliveries holding the scope (by default, the row's key).
+    Rows that silver already holds are left out, copy for copy: a load repeated
+    appends nothing, and one that stopped half-way appends the rest.  `also`
+    names columns of both tables that tell rows apart besides, such as the file
+    that a part of a delivery came in.  Rows of a delivery that has stored rows of their scope share the
+    version of those; others get their scope's stored maximum (0 when unseen)
+    plus the rank of their delivery among the incoming ones.
 
-    Stored silver is narrowed once, to the scopes the batch holds, and that
-    slice gives both the stored delivery ids (a stored delivery holds exactly
-    the keys of its incoming copy) and the stored maxima, so a load costs in
-    proportion to its batch, not to the stored history.
+    Stored silver is narrowed once, to the scopes the batch holds, so a load
+    costs in proportion to its batch, not to the stored history.
     """
     columns = scope_columns(scope)
-    batch = incoming.select(*BRONZE_COLUMNS)
+    batch = incoming.select(*BRONZE_COLUMNS, *also)
     held = silver.join(batch.select(*columns).distinct(), columns, "left_semi")
-    fresh = batch.join(held.select("file_id").distinct(), "file_id", "left_anti")
-    pairs = key_deliveries(fresh, deliveries, scope).join(stored_key_versions(held, scope), columns, "left")
+    same = held.join(batch.select("file_id").distinct(), "file_id", "left_semi")
+    fresh = batch.exceptAll(same.select(*BRONZE_COLUMNS, *also))
+    known = same.groupBy(*columns, "file_id").agg(F.max("version").alias("version"))
+    unknown = key_deliveries(fresh, deliveries, scope).join(known, [*columns, "file_id"], "left_anti")
+    pairs = unknown.join(stored_key_versions(held, scope), columns, "left")
     offset = F.coalesce(F.col("stored_max"), F.lit(0))
-    versions = rank_deliveries(pairs, offset, scope).drop("modified_at", "stored_max")
+    versions = rank_deliveries(pairs, offset, scope).drop("modified_at", "stored_max").unionByName(known)
     rows = fresh.join(versions, [*columns, "file_id"])
-    return with_business_key(rows).select(*SILVER_COLUMNS)
+    return with_business_key(rows).select(*SILVER_COLUMNS, *also)
 
 
 def next_versions(incoming: DataFrame, silver: DataFrame) -> DataFrame:

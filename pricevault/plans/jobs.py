@@ -10,6 +10,7 @@ several gives the same versions.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,8 @@ def silver_full_load(spark: SparkSession, bronze_root: str, deliveries: DataFram
     rows = bronze.scan_all(spark, bronze_root, deliveries)
     store.overwrite_silver(versioning.stamp_initial_version(rows), silver_path)
     written = store.read_silver(spark, silver_path).select(*SILVER_COLUMNS)
-    return written.orderBy(F.col("trade_date").desc(), F.col("symbol").asc())
+    ties = [c for c in SILVER_COLUMNS if c not in ("trade_date", "symbol")]
+    return written.orderBy(F.col("trade_date").desc(), F.col("symbol").asc(), *ties)
 
 
 def _touched_months(rows: DataFrame) -> DataFrame:
@@ -101,24 +103,23 @@ def load_deliveries(
 ) -> DataFrame:
     """Append delivered rows to silver as new versions; returns the appended rows.
 
+    What silver already has of the rows is skipped, so a load can be repeated, or
+    taken up again after it stopped half-way.  Rows are whole deliveries, or
+    parts of them with a column `source` that names the file each part is in.
     Only the silver months the incoming rows touch are read (the semi-join on
-    the partition column lets Spark prune the rest at run time).  The
-    appended rows are checkpointed before the append, because their plan
-    reads the table being appended to; the checkpoint costs one write of the
-    batch, never of the stored history.  Into an empty table the rows are
-    written directly and read back.  scope "day" numbers the deliveries of a
-    whole trading day together instead of each key on its own."""
-    checkpoint_root(spark)
-    incoming = rows.select(*BRONZE_COLUMNS)
-    stored = store.read_silver(spark, silver_path)
-    if stored.isEmpty():
-        store.append_silver(versioning.silver_history(incoming, deliveries, scope), silver_path)
-        return store.read_silver(spark, silver_path).select(*SILVER_COLUMNS)
-    relevant = stored.join(_touched_months(incoming), store.PARTITION, "left_semi").select(*SILVER_COLUMNS)
-    appended = versioning.version_incoming(incoming, deliveries, relevant, scope).checkpoint(eager=True)
-    if not appended.isEmpty():
-        store.append_silver(appended, silver_path)
-    return appended
+    the partition column lets Spark prune the rest at run time).  scope "day"
+    numbers the deliveries of a whole trading day together instead of each key
+    on its own."""
+    also = tuple(c for c in rows.columns if c == store.SOURCE)
+    incoming = rows.select(*BRONZE_COLUMNS, *also)
+    stored, load = store.read_silver(spark, silver_path), uuid.uuid4().hex
+    if stored.isEmpty() and not also:
+        versioned = versioning.silver_history(incoming, deliveries, scope)
+    else:
+        relevant = stored.join(_touched_months(incoming), store.PARTITION, "left_semi").select(*SILVER_COLUMNS, *also)
+        versioned = versioning.version_incoming(incoming, deliveries, relevant, scope, also)
+    store.append_silver(versioned, silver_path, load)
+    return store.read_silver(spark, silver_path).where(F.col(store.LOAD) == load).select(*SILVER_COLUMNS)
 
 
 def silver_load_modified(
@@ -168,6 +169,7 @@ def publish_gold(
     gold_path: str,
     changed: DataFrame | None = None,
     grain: str = store.PARTITION,
+    deliveries: DataFrame | None = None,
 ) -> DataFrame:
     """Publish current quotes for every gold partition the changed silver rows touch.
 
@@ -176,16 +178,17 @@ def publish_gold(
     untouched partitions keep theirs.  Silver is read only for the touched
     months (the month semi-join prunes its partitions at run time), and with
     grain="day" only for the touched days within them.  Without changed rows
-    every partition is rebuilt.  Publishing twice leaves the same table.
+    every partition is rebuilt, and those that silver no longer holds go.  After
+    a full load, give the delivery log, which tells the latest delivery.  Publishing twice leaves the same table.
     Returns the gold table read back."""
     silver = store.read_silver(spark, silver_path)
     if changed is not None:
         silver = silver.join(_touched_months(changed), store.PARTITION, "left_semi")
         if grain != store.PARTITION:
             silver = silver.join(changed.select("trade_date").distinct(), "trade_date", "left_semi")
-    current = latest.latest_from_silver(silver.select(*SILVER_COLUMNS))
+    current = latest.latest_from_silver(silver.select(*SILVER_COLUMNS), deliveries)
     if changed is None or not changed.isEmpty():
-        store.overwrite_gold_partitions(current, gold_path, grain=grain)
+        store.overwrite_gold_partitions(current, gold_path, grain=grain, all_partitions=changed is None)
     return store.read_gold(spark, gold_path, grain=grain).drop(grain)
 
 

@@ -20,6 +20,10 @@ from pricevault.functions.calendar import trade_month
 from pricevault.schema import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
 
 PARTITION = "month"
+# Kept with silver rows besides their columns: the file that a part of a delivery
+# landed in (null for whole deliveries), and the load that stored the row.
+SOURCE = "source"
+LOAD = "load"
 DEFAULT_FORMAT = "parquet"
 # Partition columns a table can use, with the format of trade_date they hold.
 GRAINS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
@@ -32,12 +36,12 @@ def partition_value(grain: str = PARTITION):
     return F.date_format(F.col("trade_date"), GRAINS[grain])
 
 
-def _with_partition(schema: T.StructType, grain: str = PARTITION) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField(grain, T.StringType(), True)])
+def _with_text(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([*schema.fields, *(T.StructField(name, T.StringType(), True) for name in names)])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, grain: str = PARTITION) -> DataFrame:
-    full = _with_partition(schema, grain)
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, *more: str) -> DataFrame:
+    full = _with_text(schema, *more)
     try:
         return spark.read.format(fmt).schema(full).load(path)
     except AnalysisException as error:
@@ -48,7 +52,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, grain:
 
 def read_silver(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
     """Every stored silver row with declared types; a missing table reads as empty."""
-    return _read(spark, path, SILVER_SCHEMA, fmt)
+    return _read(spark, path, SILVER_SCHEMA, fmt, SOURCE, LOAD, PARTITION)
 
 
 def read_gold(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION) -> DataFrame:
@@ -69,15 +73,21 @@ def _balanced(rows: DataFrame, grain: str = PARTITION) -> DataFrame:
     return rows.hint("rebalance", grain)
 
 
-def append_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
-    """Append versioned rows; stored rows are never touched."""
-    out = _partitioned(rows, SILVER_COLUMNS)
-    _balanced(out).write.format(fmt).mode("append").partitionBy(PARTITION).save(path)
+def append_silver(rows: DataFrame, path: str, load: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Append one load's versioned rows; stored rows are never touched."""
+    _balanced(_stored(rows, load)).write.format(fmt).mode("append").partitionBy(PARTITION).save(path)
+
+
+def _stored(rows: DataFrame, load: str) -> DataFrame:
+    source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(None).cast("string")
+    out = rows.withColumn(SOURCE, source).withColumn(LOAD, F.lit(load))
+    return _partitioned(out, [*SILVER_COLUMNS, SOURCE, LOAD])
 
 
 def _refuse_self_overwrite(rows: DataFrame, path: str) -> None:
     """An overwrite from a plan that reads its own target would delete the
-    input before reading it and leave the table empty; refuse it."""
+    input before reading it and leave the table empty; refuse it.  The files
+    are those that Spark has listed to plan the scan."""
     target = path.rstrip("/").replace("file://", "").replace("file:", "")
     for source in rows.inputFiles():
         if source.replace("file://", "").replace("file:", "").startswith(target + "/"):
@@ -89,8 +99,7 @@ def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> N
 
     The rows must not be computed from the table being replaced."""
     _refuse_self_overwrite(rows, path)
-    out = _partitioned(rows, SILVER_COLUMNS)
-    ordered = _balanced(out).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
+    ordered = _balanced(_stored(rows, "full")).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
     (
         ordered.write.format(fmt)
         .mode("overwrite")
@@ -100,15 +109,17 @@ def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> N
     )
 
 
-def overwrite_gold_partitions(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION) -> None:
+def overwrite_gold_partitions(
+    rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION, all_partitions: bool = False
+) -> None:
     """Replace the gold partitions (months, or days) present in rows; the
-    others keep their files."""
+    others keep their files, or go too with all_partitions."""
     out = _partitioned(rows, GOLD_COLUMNS, grain)
     (
         _balanced(out, grain)
         .write.format(fmt)
         .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if all_partitions else "dynamic")
         .partitionBy(grain)
         .save(path)
     )
