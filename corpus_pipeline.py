@@ -17,20 +17,32 @@ from pricevault.llm.tables import read
 from pricevault.session import work_folder
 
 
+#: Documents that Spark hands to a Python worker at once.  Workers of one stage stay
+#: for a while beside those of the next, so each has to be small.
+BATCH = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that a model of the labels finds less than 50 % likely to be toxic."""
+    _small_batches(spark)
     model = toxicity.learn(docs, read(spark, tables_dir, "labels"))
     return docs.where(toxicity.score(F.col("text"), model) < 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without passages of several lines that an earlier one has."""
+    _small_batches(spark)
     cleaned = chunks.remove_repeated(docs).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned.select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    _small_batches(spark)
     return simhash.one_per_group(docs, shingle=4, radius=4)
 
 
@@ -46,6 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of every document, as little-endian unsigned 32-bit integers, and the text they decode to."""
+    _small_batches(spark)
     encoded = pieces.encode_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"), "ids", "decoded")
 
