@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import epoch_seconds, market_date, path_day
+from pricevault.functions.calendar import epoch_seconds, path_day
 
 
 def current_objects(deliveries: DataFrame) -> DataFrame:
@@ -82,18 +82,5 @@ def arrivals(deliveries: DataFrame, first_day, last_day) -> DataFrame:
     )
 
 
-def arrival_by_path_day(deliveries: DataFrame) -> DataFrame:
-    """Per filed day: the first delivery's modification time and the number of deliveries."""
-    return (
-        with_path_day(deliveries)
-        .groupBy("path_day")
-        .agg(F.min("modified_at").alias("first_arrival"), F.count(F.lit(1)).alias("deliveries"))
-    )
-
-
 def delivery_epoch_seconds(deliveries: DataFrame) -> DataFrame:
     return deliveries.select("file_id", epoch_seconds(F.col("modified_at")).alias("epoch_seconds"))
-
-
-def delivery_market_day(deliveries: DataFrame) -> DataFrame:
-    return deliveries.withColumn("delivery_day", market_date(F.col("modified_at")))

@@ -18,8 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order, rows_of_key
-from pricevault.schema import MEASURES
+from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order, key_deliveries, rows_of_key, with_business_key
+from pricevault.schema import MEASURES, SILVER_COLUMNS
 
 
 def _value_row():
@@ -79,16 +79,29 @@ def latest_from_silver(silver: DataFrame, deliveries: DataFrame | None = None) -
     return picked.select("symbol", "trade_date", "version", *MEASURES, key)
 
 
+def on_last_day(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The quotes of each symbol's last delivered trading day."""
+    delivered = quotes.join(deliveries.select("file_id"), "file_id", "left_semi")
+    last = delivered.groupBy("symbol").agg(F.max("trade_date").alias("trade_date"))
+    return quotes.join(last, KEY_COLUMNS, "left_semi")
+
+
+def last_delivery_rows(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Silver rows at each key's highest version: every row of its latest delivery.
+
+    That delivery is found first, so the rows of the others are never versioned."""
+    last = key_deliveries(quotes, deliveries).groupBy(*KEY_COLUMNS).agg(
+        F.max(F.struct("modified_at", "file_id")).alias("last"), F.count(F.lit(1)).cast("int").alias("version")
+    )
+    rows = quotes.join(last.select(*KEY_COLUMNS, "last.file_id", "version"), [*KEY_COLUMNS, "file_id"])
+    return with_business_key(rows).select(*SILVER_COLUMNS)
+
+
 def latest_versions(quotes: DataFrame) -> DataFrame:
     """Highest version of each (trade_date, symbol): the number of distinct deliveries holding it."""
     return delivery_counts(quotes).select("trade_date", "symbol", "version")
 
 
-def latest_rows(silver: DataFrame, versions: DataFrame) -> DataFrame:
-    """Every silver row at its key's highest version, found by joining silver to
-    the latest-version table; all rows of the latest delivery survive."""
-    return silver.join(versions, ["symbol", "trade_date", "version"]).select(*silver.columns)
-
 
 def top_version_row(silver: DataFrame, key: str) -> DataFrame:
     """The newest revision of one key: its highest version, then the first row

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pricevault.plans import deliveries, gold, pages, requests, silver
+from pricevault.plans import deliveries, gold, pages, requests, silver, timeline
 
 REPORTS = {
     fn.__name__: fn
@@ -24,5 +24,6 @@ REPORTS = {
         pages.pages_to_cells, pages.cells_to_quotes, pages.quote_rejects, pages.normalize_prices,
         pages.split_change, pages.normalize_amounts, pages.parse_trade_dates, pages.coerce_integers,
         pages.coerce_floats, pages.coerce_timestamps, pages.duplicate_pages, pages.page_gold_mismatches,
+        timeline.quote_timeline, timeline.intraday_moves, timeline.adjusted_closes,
     )
 }

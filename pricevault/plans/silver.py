@@ -103,10 +103,8 @@ LATEST_VERSION_SQL = f"SELECT trade_date, symbol, max(version) AS version FROM (
 
 
 def latest_rows_join(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole silver rows at each key's highest version, by joining silver to the
-    latest-version table; every row of the latest delivery survives."""
-    quotes = tables.quotes(spark, tables_dir)
-    return latest.latest_rows(_silver(spark, tables_dir), latest.latest_versions(quotes))
+    """Whole silver rows at each key's highest version; every row of the latest delivery survives."""
+    return latest.last_delivery_rows(tables.quotes(spark, tables_dir), tables.deliveries(spark, tables_dir))
 
 
 LATEST_ROWS_JOIN_SQL = f"""
