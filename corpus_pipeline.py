@@ -27,10 +27,11 @@ def _small_batches(spark: SparkSession) -> None:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that a model of the labels finds less than 50 % likely to be toxic."""
+    """Documents without those that a model of the labels finds more likely toxic than not.
+    Without labels all stay."""
     _small_batches(spark)
     model = toxicity.learn(docs, read(spark, tables_dir, "labels"))
-    return docs.where(toxicity.score(F.col("text"), model) < 0.5)
+    return docs.where(toxicity.score(F.col("text"), model) <= 0.5)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
