@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricevault.llm.components import connected, merge_labels
@@ -79,21 +79,31 @@ def group_documents(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     component's rows has a doc_id, component_id is null.
     """
     marked = settled(docs.select("doc_id", fingerprint_column(F.col("text"), shingle).alias("fp")))
-    distinct = settled(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = connected(near_links(distinct.select("fp"), radius))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    grouped = _with_roots(settled(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))), radius)
     names = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     return marked.join(grouped.select("fp", "root").join(names, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The documents, one for each component: that with its smallest doc_id.
-    Of several rows with that doc_id the first by text stays."""
-    groups = group_documents(docs, shingle, radius)
-    firsts = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
-    kept = docs.join(firsts, F.col("doc_id").eqNullSafe(F.col("first_id")))
-    order = Window.partitionBy("first_id").orderBy(F.xxhash64("text"), "text")
-    return kept.withColumn("place_", F.row_number().over(order)).where("place_ = 1").select(*docs.columns)
+    """The documents, one for each component: that with its smallest doc_id, or any
+    without one if none has a doc_id.  Of several such rows the first by text hash
+    stays.  Components are told apart by their fingerprints, so texts that are not
+    alike all stay, also if they share a doc_id or have none.
+
+    docs must not have columns that end in an underscore.
+    """
+    # Row numbers hold only once they are written, as a second run could deal rows differently.
+    marked = settled(docs.withColumn("fp_", fingerprint_column(F.col("text"), shingle)).withColumn("hash_", F.xxhash64("text")).withColumn("row_", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash_", "row_")
+    grouped = _with_roots(settled(marked.groupBy(F.col("fp_").alias("fp")).agg(F.min(place).alias("first"))), radius)
+    kept = grouped.groupBy("root").agg(F.min("first").alias("first")).select(F.col("first.row_").alias("row_"))
+    return marked.join(kept, "row_", "left_semi").select(*docs.columns)
+
+
+def _with_roots(distinct: DataFrame, radius: int) -> DataFrame:
+    """Rows with a fingerprint fp each, and root, the smallest fingerprint of its component."""
+    roots = connected(near_links(distinct.select("fp"), radius))
+    return distinct.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
 
 
 def near_links(fingerprints: DataFrame, radius: int, blocks: int | None = None) -> DataFrame:

@@ -93,6 +93,14 @@ def test_groups_and_survivors(spark):
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [2, 5, 7, None]
 
 
+def test_unlike_texts_stay_without_a_doc_id_of_their_own(spark):
+    copied = " ".join(f"word{i}" for i in range(400))
+    alone = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcd"]
+    rows = [(1, copied), (None, copied), (None, copied), (None, alone[0]), (None, alone[1]), (3, alone[2]), (3, alone[3]), (None, alone[3])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([(1, copied), (None, alone[0]), (None, alone[1]), (3, alone[2]), (3, alone[3])], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert simhash.group_documents(docs).count() == 0
