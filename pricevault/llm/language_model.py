@@ -7,8 +7,9 @@ weights every node's own estimate against those of its longer contexts by how
 well each explained the training texts.
 
 The tree is built from byte sequences counted over all training texts, level by
-level as DataFrame aggregates.  Its nodes go to all tasks, as many of the most
-frequent as a bound allows; where one is missing, its shorter context decides.
+level as DataFrame aggregates.  The most frequent nodes go to all tasks, as many as
+a bound allows.  They settle most byte sequences; the others are looked up in the
+whole tree, which is dealt out by the last bytes of the contexts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MOST_WORDS = 1 << 19
 #: Bytes that are laid out and looked up at once (a longer text counts alone).
 BYTES_AT_ONCE = 1 << 21
 REMEMBERED = 1 << 22
+#: Parts that the contexts with the same last two bytes are dealt into, by the byte before.
+PARTS = 8
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _random = np.random.default_rng(7)
@@ -37,7 +40,7 @@ LETTERS = np.frombuffer(_random.bytes(8 * 256), np.uint64)
 ODD = int(_random.integers(1 << 62)) * 2 + 1
 END_WORD = np.int64(-1)
 COUNTS = "kind string, item bigint, n bigint"
-SCORED = "doc_id bigint, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>"
+SCORED = "doc_id bigint, n_tokens bigint, known bigint, logs double, score double, rare array<bigint>, far array<bigint>"
 
 
 class Layout:
@@ -80,6 +83,12 @@ class Layout:
         return ((sums[last] - sums[first]) * back[first]).view(np.int64), np.searchsorted(self.starts, first, side="right") - 1
 
 
+def lists(items: np.ndarray, text: np.ndarray, n: int) -> pa.ListArray:
+    """The items of each of n texts; text says whose each one is."""
+    ends = np.cumsum(np.bincount(text, minlength=n))
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(items[np.argsort(text, kind="stable")]))
+
+
 def layouts(column: pa.Array) -> Iterator[Layout]:
     texts, size = [], 0
     for text in column.cast(pa.binary()).to_pylist():
@@ -156,15 +165,20 @@ def most_frequent(counted: DataFrame, n: str, most: int) -> DataFrame:
 
 
 class Tree:
-    """The nodes in a task: looked up by hashing, and mixed for whole byte sequences."""
+    """The nodes in a task: looked up by bisection, and mixed for whole byte sequences.
+
+    If they are not all that the sequences can need (whole is false), they have to
+    be the most frequent ones.
+    """
 
-    def __init__(self, node: np.ndarray, one: np.ndarray, own: np.ndarray):
+    def __init__(self, node: np.ndarray, one: np.ndarray, own: np.ndarray, whole: bool = True):
+        self.whole = whole
         order = np.argsort(node)
         self.node, self.one, self.own = node[order], one[order], own[order]
         self.known, self.logs = np.empty(0, np.uint64), np.empty(0)
 
     def log10(self, sequences: np.ndarray) -> np.ndarray:
-        """log10 probability of each sequence's last byte after the others."""
+        """log10 probability of each sequence's last byte after the others; NaN where that takes nodes that are not here."""
         asked, place = np.unique(sequences, return_inverse=True)
         at = np.searchsorted(self.known, asked)
         new = asked[(at == len(self.known)) | (self.known[np.minimum(at, len(self.known) - 1)] != asked)] if len(self.known) else asked
@@ -177,6 +191,18 @@ class Tree:
         return self.logs[np.searchsorted(self.known, asked)][place]
 
     def _mix(self, sequences: np.ndarray) -> np.ndarray:
+        if not self.whole:
+            # The rarest node of a sequence has its whole context and all bits but the last.
+            # Where it is here, so are the others, which are at least as frequent.
+            last = (DEPTH << 56) + ((sequences >> np.uint64(8)).astype(np.int64) << 8) + ((sequences & np.uint64(255)).astype(np.int64) >> 1) + 128
+            at = np.minimum(np.searchsorted(self.node, last), len(self.node) - 1)
+            here = self.node[at] == last if len(self.node) else np.zeros(len(last), bool)
+            out = np.full(len(sequences), np.nan)
+            out[here] = self._mix_all(sequences[here])
+            return out
+        return self._mix_all(sequences)
+
+    def _mix_all(self, sequences: np.ndarray) -> np.ndarray:
         out = np.zeros(len(sequences))
         byte, context = (sequences & np.uint64(255)).astype(np.int64), (sequences >> np.uint64(8)).astype(np.int64)
         for k in range(8):
@@ -194,6 +220,39 @@ class Tree:
         return out
 
 
+def look_up(sequences: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(item, log) for distinct byte sequences (item): their log10 probabilities under the whole tree.
+
+    A sequence meets the nodes whose contexts end in the same bytes.  Contexts of
+    one byte or none, 65,535 nodes at most, go to all tasks.
+    """
+    short = nodes.where(F.col("node") < 2 << 56).select("node", "one", "own").toArrow()
+    shared = nodes.sparkSession.sparkContext.broadcast(tuple(c.to_numpy() for c in short.columns))
+    ending = F.shiftright("item", 8).bitwiseAND((PARTS << 16) - 1)
+    longer = nodes.where(F.col("node") >= 2 << 56).select(F.col("node").alias("item"), "one", "own")
+    pairs = longer.where(F.col("item") < 3 << 56).withColumn("part", F.explode(F.array(*[F.lit(i << 16) for i in range(PARTS)])))
+    placed = (
+        longer.where(F.col("item") >= 3 << 56)
+        .withColumn("ending", ending)
+        .unionByName(pairs.withColumn("ending", F.shiftright("item", 8).bitwiseAND(0xFFFF) + F.col("part")).drop("part"))
+        .unionByName(sequences.select("item", F.lit(None).cast("double").alias("one"), F.lit(None).cast("double").alias("own"), ending.alias("ending")))
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts, tree = [shared.value], None
+        for batch in batches:
+            n = batch.num_rows - batch.column(1).null_count
+            if n:
+                parts.append(tuple(c.slice(0, n).to_numpy() for c in batch.columns))
+            if n < batch.num_rows:
+                tree = tree or Tree(*(np.concatenate(c) for c in zip(*parts)))
+                items = batch.column(0).slice(n)
+                yield pa.RecordBatch.from_arrays([items, pa.array(tree._mix(items.to_numpy().view(np.uint64)))], names=["item", "log"])
+
+    # The nodes come first in each task.
+    return placed.repartition("ending").sortWithinPartitions(F.col("one").isNull()).select("item", "one", "own").mapInArrow(run, "item bigint, log double")
+
+
 def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """One row (doc_id, n_tokens, n_known, train_tokens, base_score, score) per document.
 
@@ -205,7 +264,9 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     counted = settled(count(docs.where(learns)))
-    tree = most_frequent(build_tree(counted.where("kind = 'bytes'")), "seen", MOST_NODES).select("node", "one", "own").toArrow()
+    nodes = build_tree(counted.where("kind = 'bytes'"))
+    tree = most_frequent(nodes, "seen", MOST_NODES).select("node", "one", "own").toArrow()
+    whole_tree = tree.num_rows == nodes.count()
     words = counted.where("kind = 'word'").select("item", F.col("n").alias("times"))
     tokens, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
     frequent = most_frequent(words, "times", MOST_WORDS).orderBy("item").toArrow()
@@ -215,27 +276,33 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, one, own, item, times = shared.value
-        mixed = Tree(node, one, own)
+        mixed = Tree(node, one, own, whole_tree)
         for batch in batches:
             done = 0
             for laid in layouts(batch.column(1)):
                 n = len(laid.lengths)
-                logs = mixed.log10(laid.sequences())
-                scores = np.add.reduceat(logs, np.cumsum(laid.lengths + 1) - laid.lengths - 1)
+                sequences = laid.sequences()
+                logs = mixed.log10(sequences)
+                open_ = np.isnan(logs)
+                scores = np.add.reduceat(np.where(open_, 0, logs), np.cumsum(laid.lengths + 1) - laid.lengths - 1)
+                far = lists(sequences[open_].view(np.int64), np.repeat(np.arange(n), laid.lengths + 1)[open_], n)
                 hashes, text = laid.words()
                 hashes, text = np.r_[hashes, np.full(n, END_WORD)], np.r_[text, np.arange(n)]
                 at = np.minimum(np.searchsorted(item, hashes), max(0, len(item) - 1))
                 found = item[at] == hashes if len(item) else np.zeros(len(hashes), bool)
                 base = np.bincount(text[found], np.log10((times[at[found]] + 0.5) / whole), n) if found.any() else np.zeros(n)
-                order = np.argsort(text[~found], kind="stable")
-                rare = pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(np.bincount(text[~found], minlength=n))].astype(np.int32)), pa.array(hashes[~found][order]))
-                columns = [batch.column(0).slice(done, n), pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text[found], minlength=n)), pa.array(base), pa.array(scores), rare]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "known", "logs", "score", "rare"])
+                rare = lists(hashes[~found], text[~found], n)
+                columns = [batch.column(0).slice(done, n), pa.array(np.bincount(text, minlength=n)), pa.array(np.bincount(text[found], minlength=n)), pa.array(base), pa.array(scores), rare, far]
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_tokens", "known", "logs", "score", "rare", "far"])
                 done += n
 
     scored = settled(docs.select("doc_id", "text").mapInArrow(run, SCORED).withColumn("row", F.monotonically_increasing_id()))
     rare = scored.select("row", F.explode("rare").alias("item")).join(words, "item", "left")
     rest = rare.groupBy("row").agg(F.count("times").alias("more_known"), F.sum(F.log10((F.coalesce("times", F.lit(0)) + 0.5) / whole)).alias("more_logs"))
+    if not whole_tree:
+        far = scored.select("row", F.explode("far").alias("item"))
+        more = far.join(look_up(far.select("item").distinct(), nodes), "item").groupBy("row").agg(F.sum("log").alias("more_score"))
+        scored = scored.join(more, "row", "left").withColumn("score", F.col("score") + F.coalesce("more_score", F.lit(0.0)))
     return scored.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
