@@ -3,14 +3,17 @@
 A text is cut into lines, and long paragraphs into their sentences.  A rolling hash
 over neighbouring lines decides where chunks end: where it is lower than at the
 lines beside it.  So the cuts depend on nearby text only, and a passage that
-moves to another place keeps its chunks.  Chunks of more than one line that occur
-again, byte for byte, are removed after their first occurrence.
+moves to another place keeps its chunks.  Chunks that occur again, byte for byte,
+are removed after their first occurrence.  Short ones count together with their
+neighbours, so a passage of many short chunks goes like one of a few long ones.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate, repeat
 
 import pandas as pd
 import pyarrow as pa
@@ -34,6 +37,22 @@ def cut(text: str) -> list[str]:
     return ["".join(lines[a:b]) for a, b in zip([0, *ends], [*ends, len(lines)]) if b > a]
 
 
+def spans(chunks: list[str], least_words: int) -> list[tuple[int, int]]:
+    """Ranges of chunks, in order: from each chunk on and up to each chunk, the fewest
+    that have least_words words together.
+
+    Of any run of chunks with that many words, these ranges cover every chunk with
+    words without reaching beyond the run.
+    """
+    total = [0, *accumulate(len(chunk.split()) for chunk in chunks)]
+    found = set()
+    for i in range(len(chunks)):
+        if total[i] < total[i + 1]:
+            found.add((i, max(i + 1, bisect_left(total, total[i] + least_words))))
+            found.add((min(i, bisect_right(total, total[i + 1] - least_words) - 1), i + 1))
+    return sorted((a, b) for a, b in found if a >= 0 and b <= len(chunks))
+
+
 def chunk_hash(chunk: str) -> int:
     value = xxhash.xxh64_intdigest(chunk.strip().encode("utf-8", "surrogatepass"), 1)
     return value - (1 << 64) if value >> 63 else value
@@ -43,8 +62,8 @@ def remove_repeated(docs: DataFrame, least_words: int = 12) -> DataFrame:
     """The documents without chunks that an earlier document has, or the same one further up.
 
     Adds removed_chunks, their number, and repeats_of, the smallest doc_id that
-    has one of them.  Chunks of fewer than least_words words stay.  Earlier is
-    the smaller doc_id; rows without one come last and keep what only they have.
+    has one of them.  Runs of repeated chunks with fewer than least_words words stay.
+    Earlier is the smaller doc_id; rows without one come last and keep what only they have.
     Rows of one doc_id count as one document, and each keeps what it had first.
     Null texts stay null.  docs must not have columns that end in an underscore.
     """
@@ -61,7 +80,7 @@ def remove_repeated(docs: DataFrame, least_words: int = 12) -> DataFrame:
 
     @F.pandas_udf("text string, removed int")
     def without(texts: pd.Series, gone: pd.Series, once: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_without(*row) for row in zip(texts, gone, once)], columns=["text", "removed"])
+        return pd.DataFrame([_without(*row) for row in zip(texts, gone, once, repeat(least_words))], columns=["text", "removed"])
 
     kept = keyed.join(lists, "key_", "left").withColumn("kept_", without("text", "gone_", "once_"))
     columns = [F.col("kept_.text") if c == "text" else F.col(c) for c in docs.columns]
@@ -73,24 +92,29 @@ def _list_chunks(keyed: DataFrame, least_words: int, with_text: bool) -> DataFra
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 keys, texts = (c.to_pylist() for c in batch.slice(at, ROWS_AT_ONCE).columns)
-                rows = [(key, chunk_hash(chunk), chunk.strip() if with_text else None) for key, text in zip(keys, texts) for chunk in cut(text or "") if len(chunk.split()) >= least_words]
+                rows = [(key, chunk_hash(part), part.strip() if with_text else None) for key, text in zip(keys, texts) for part in _parts(text or "", least_words)]
                 columns = list(zip(*rows)) or [[]] * 3
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string()))], names=["key_", "hash_", "chunk"])
 
     return keyed.select("key_", "text").mapInArrow(run, "key_ bigint, hash_ bigint, chunk string")
 
 
-def _without(text: str | None, gone, once) -> tuple[str | None, int]:
-    """The text without the chunks that are gone and without repeats of those kept once."""
+def _parts(text: str, least_words: int) -> Iterator[str]:
+    chunks = cut(text)
+    return ("".join(chunks[a:b]) for a, b in spans(chunks, least_words))
+
+
+def _without(text: str | None, gone, once, least_words: int) -> tuple[str | None, int]:
+    """The text without the spans of chunks that are gone and without repeats of those kept once."""
     if text is None or gone is None:
         return text, 0
-    gone, once, kept = set(gone), set(once), []
+    gone, once, ends, removed = set(gone), set(once), {}, set()
     chunks = cut(text)
-    for chunk in chunks:
-        number = chunk_hash(chunk)
+    for a, b in spans(chunks, least_words):
+        number = chunk_hash("".join(chunks[a:b]))
         if number in gone:
-            continue
-        if number in once:
-            gone.add(number)
-        kept.append(chunk)
-    return "".join(kept), len(chunks) - len(kept)
+            removed.update(range(a, b))
+        elif number in once:
+            # A repeat that overlaps the first occurrence leaves that whole.
+            removed.update(range(max(a, ends.setdefault(number, b)), b))
+    return "".join(chunk for i, chunk in enumerate(chunks) if i not in removed), len(removed)
