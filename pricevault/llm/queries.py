@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.llm import chunks, edit_fingerprints, language_model, mixing, pieces, simhash, token_counts, toxicity, vectors
+from pricevault.llm import chunks, divergence, edit_fingerprints, language_model, mixing, packing, pieces, simhash, token_counts, toxicity, vectors
 from pricevault.llm.tables import read
 
 
@@ -82,3 +82,14 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every source differs from the others of its language, and in which terms from the language."""
+    return divergence.audit(read(spark, tables_dir, "documents"), least_docs=30, most_terms=50)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every document's tokens in sequences of 2048."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(read(spark, tables_dir, "documents"), vocabulary, capacity=2048).drop("ids")
