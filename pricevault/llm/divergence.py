@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from pricevault.llm.tables import settled
 
-BYTES_AT_ONCE = 1 << 25
+#: Text that a task takes apart at once; it needs some thirty times as much memory.
+BYTES_AT_ONCE = 1 << 22
 #: Sources that are compared with as many others at once, and shares in one such task.
 BLOCK = 64
 SHARES_AT_ONCE = 1 << 20
