@@ -190,6 +190,7 @@ def group_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
     is `ratio` times as frequent as the word, else null; form_n is its n.  root is where
     forms of forms end, the word itself if it has none.  n_near counts the near words.
     """
+    words = settled(words.select("word", "n"))
     best = F.min(F.when(F.col("near_n") >= ratio * F.col("n"), F.struct((-F.col("near_n")).alias("n"), F.col("near").alias("form"))))
     chosen = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best.alias("best"))
     chosen = settled(chosen.select("word", "n_near", F.col("best.form").alias("form"), (-F.col("best.n")).alias("form_n")))
@@ -200,5 +201,5 @@ def group_variants(words: DataFrame, ratio: int = 10) -> DataFrame:
         if roots.join(further, "root", "left_semi").isEmpty():
             break
         roots = settled(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
-    grouped = words.select("word", "n").join(chosen, "word", "left").join(roots, "word", "left")
+    grouped = words.join(chosen, "word", "left").join(roots, "word", "left")
     return grouped.select("word", "form", F.coalesce("root", "word").alias("root"), "n", F.coalesce("n_near", F.lit(0)).cast("bigint").alias("n_near"), "form_n")
