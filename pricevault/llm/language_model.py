@@ -31,6 +31,8 @@ MOST_WORDS = 1 << 19
 #: Bytes that are laid out and looked up at once (a longer text counts alone).
 BYTES_AT_ONCE = 1 << 21
 REMEMBERED = 1 << 22
+#: Distinct byte sequences or words, counted again in every BYTES_AT_ONCE, that a task adds up before it hands them on.
+COUNTED_AT_ONCE = 1 << 22
 #: Parts that the contexts with the same last two bytes are dealt into, by the byte before.
 PARTS = 8
 
@@ -101,15 +103,46 @@ def layouts(column: pa.Array) -> Iterator[Layout]:
         yield Layout(texts)
 
 
+class Counts:
+    """How often numbers occur, added up in sorted arrays."""
+
+    def __init__(self):
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.size = 0
+
+    def add(self, items: np.ndarray) -> None:
+        self.parts.append(np.unique(items, return_counts=True))
+        self.size += len(self.parts[-1][0])
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        items, n = (np.concatenate(x) for x in zip(*self.parts))
+        order = np.argsort(items, kind="stable")  # merges the sorted parts
+        items, n = items[order], n[order]
+        first = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
+        self.__init__()
+        return items[first], np.add.reduceat(n, first)
+
+
 def count(texts: DataFrame) -> DataFrame:
     """(kind, item, n): how often each byte sequence and each word occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {"bytes": Counts(), "word": Counts()}
+
+        def rows(kind: str) -> pa.RecordBatch:
+            items, n = counts[kind].merged()
+            return pa.RecordBatch.from_arrays([pa.array([kind]).take(pa.array(np.zeros(len(items), np.int8))), pa.array(items), pa.array(n.astype(np.int64))], names=["kind", "item", "n"])
+
         for batch in batches:
             for laid in layouts(batch.column(0)):
-                for kind, items in (("bytes", laid.sequences().view(np.int64)), ("word", np.r_[laid.words()[0], np.full(len(laid.lengths), END_WORD)])):
-                    found, n = np.unique(items, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array([kind] * len(found)), pa.array(found), pa.array(n.astype(np.int64))], names=["kind", "item", "n"])
+                counts["bytes"].add(laid.sequences().view(np.int64))
+                counts["word"].add(np.r_[laid.words()[0], np.full(len(laid.lengths), END_WORD)])
+                for kind in counts:
+                    if counts[kind].size > COUNTED_AT_ONCE:
+                        yield rows(kind)
+        for kind in counts:
+            if counts[kind].parts:
+                yield rows(kind)
 
     return texts.select("text").mapInArrow(run, COUNTS).groupBy("kind", "item").agg(F.sum("n").alias("n"))
 
