@@ -29,7 +29,7 @@ ARC_FIELDS = {
     "1": ("url", "ip", "date", "type", "length"),
     "2": ("url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"),
 }
-RECORDS = "record_id string, record_type string, date string, uri string, ip string, content_type string, head binary, payload binary, payload_digest string, payload_bytes bigint, refers_to string"
+RECORDS = "record_id string, record_type string, date string, uri string, ip string, content_type string, head binary, payload binary, payload_digest string, payload_bytes bigint, refers_to string, fault string"
 ARROW = pa.schema([(n, {"binary": pa.binary(), "bigint": pa.int64()}.get(t, pa.string())) for n, t in (c.split() for c in RECORDS.split(", "))])
 BYTES_AT_ONCE = 1 << 23
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,27 +47,31 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
     return (head + gap, payload) if gap else (block, b"")
 
 
+def header_fields(text: str, fields: tuple[str, ...]) -> dict[str, str] | None:
+    """The fields of an ARC header line, or None if it is not one."""
+    found = dict(zip(fields, parts := text.rsplit(" ", len(fields) - 1)))
+    whole = len(parts) == len(fields) and ":" in parts[0] and found["date"].isdecimal() and found["length"].isdecimal()
+    return found if whole else None
+
+
 def arc_records(file: BinaryIO, name: str) -> Iterator[dict]:
-    """Records of an ARC file; a version block in its midst, as in joined files, counts from there on."""
-    fields, place = ARC_FIELDS["1"], 0
-    while line := file.readline():
-        if not line.strip():
-            continue
-        text = line.decode("utf-8", "replace").strip()
-        if text.startswith("filedesc:"):
-            block = file.read(int(text.rsplit(" ", 1)[1]))
-            fields = ARC_FIELDS[block.split(None, 1)[0].decode()]
-            kind, found = "warcinfo", dict(zip(ARC_FIELDS["1"], text.rsplit(" ", 4)))
-        else:
-            found = dict(zip(fields, text.rsplit(" ", len(fields) - 1)))
-            block = file.read(int(found["length"]))
-            kind = "response" if block.startswith(b"HTTP/") else "resource"
+    """Records of an ARC file; a version block in its midst, as in joined files, counts from there on.
+
+    Damage is told in `fault`: 'truncated' if the file ends before the declared length,
+    'version' for a version block of an unknown version, after which lines read as before it,
+    and 'header' for a record of type unreadable.  That has as its payload all lines from one that is no
+    header up to the next header.  Headers have a date and a length in digits."""
+    fields, place, unread = ARC_FIELDS["1"], 0, []
+
+    def record(kind: str, found: dict, block: bytes, fault: str | None) -> dict:
+        nonlocal place
+        place += 1
         head, payload = split_http(block)
         day = found["date"].ljust(14, "0")
-        yield {
-            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{place}')}",
+        return {
+            "record_id": f"urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{place - 1}')}",
             "record_type": kind,
-            "date": f"{day[:4]}-{day[4:6]}-{day[6:8]}T{day[8:10]}:{day[10:12]}:{day[12:14]}Z",
+            "date": f"{day[:4]}-{day[4:6]}-{day[6:8]}T{day[8:10]}:{day[10:12]}:{day[12:14]}Z" if found["date"] else None,
             "uri": found["url"],
             "ip": found["ip"],
             "content_type": "application/http;msgtype=response" if head else found["type"],
@@ -76,8 +80,33 @@ def arc_records(file: BinaryIO, name: str) -> Iterator[dict]:
             "payload_digest": digest(payload),
             "payload_bytes": len(payload),
             "refers_to": None,
+            "fault": fault,
         }
-        place += 1
+
+    def unreadable() -> Iterator[dict]:
+        if unread:
+            yield record("unreadable", dict.fromkeys(ARC_FIELDS["1"]) | {"date": ""}, b"".join(unread), "header")
+            unread.clear()
+
+    while line := file.readline():
+        if not line.strip() and not unread:
+            continue
+        text = line.decode("utf-8", "replace").strip()
+        about = text.startswith("filedesc:")
+        found = header_fields(text, ARC_FIELDS["1"] if about else fields)
+        if found is None:
+            unread.append(line)
+            continue
+        yield from unreadable()
+        length = int(found["length"])
+        block = file.read(length)
+        fault = "truncated" if len(block) < length else None
+        if about:
+            version = block.split(None, 1)[0].decode("utf-8", "replace") if block.strip() else ""
+            fault = fault or (None if version in ARC_FIELDS else "version")
+            fields = ARC_FIELDS.get(version, fields)
+        yield record("warcinfo" if about else "response" if block.startswith(b"HTTP/") else "resource", found, block, fault)
+    yield from unreadable()
 
 
 def warc_records(file: BinaryIO, name: str) -> Iterator[dict]:
@@ -103,6 +132,7 @@ def warc_records(file: BinaryIO, name: str) -> Iterator[dict]:
             "payload_digest": fields["warc-payload-digest"].removeprefix("sha1:") if revisit else digest(payload),
             "payload_bytes": None if revisit else len(payload),
             "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
+            "fault": "truncated" if "warc-truncated" in fields else None,
         }
 
 
@@ -135,9 +165,10 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 def mark_revisits(records: DataFrame, rank: Column, least_bytes: int = 0) -> DataFrame:
     """Of response records with equal payloads, all but the one of highest rank
-    become revisits of it.  Payloads of fewer than least_bytes bytes don't count."""
+    become revisits of it.  Payloads of fewer than least_bytes bytes, and damaged
+    records, don't count."""
     ranked = records.withColumn("rank_", rank)
-    counts = (F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes)
+    counts = (F.col("record_type") == "response") & (F.col("payload_bytes") >= least_bytes) & F.col("fault").isNull()
     best = F.max(F.struct("rank_", "record_id")).alias("best_")
     groups = ranked.where(counts).groupBy("payload_digest", "payload_bytes").agg(best, F.count("*").alias("n_")).where("n_ > 1").select("payload_digest", "payload_bytes", F.col("best_.record_id").alias("kept_"))
     revisit = counts & F.col("kept_").isNotNull() & (F.col("record_id") != F.col("kept_"))
@@ -150,7 +181,8 @@ def mark_revisits(records: DataFrame, rank: Column, least_bytes: int = 0) -> Dat
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write gzipped WARC 1.1 files, one per task.  Revisits keep their headers only."""
+    """Write gzipped WARC 1.1 files, one per task.  Revisits keep their headers only;
+    truncated records say so, and unreadable ones are left out."""
     revisit = F.col("record_type") == "revisit"
     block = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
 
@@ -167,9 +199,10 @@ def write_warc(records: DataFrame, path: str) -> None:
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         line("WARC-Profile", F.when(revisit, F.lit(REVISIT_PROFILE))),
         line("WARC-Refers-To", F.when(revisit, F.format_string("<%s>", "refers_to"))),
+        line("WARC-Truncated", F.when(F.col("fault") == "truncated", F.lit("unspecified"))),
         line("Content-Type", F.col("content_type")),
         line("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
     # Two line breaks end a record, which is how the text writer ends its rows.
-    records.select(F.concat(header.cast("binary"), block).cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    records.where("record_type != 'unreadable'").select(F.concat(header.cast("binary"), block).cast("string").alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)

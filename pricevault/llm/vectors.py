@@ -23,7 +23,7 @@ ROWS_AT_ONCE = 512
 #: Longest stretch of int8 products that float32 adds up without rounding.
 EXACT = (1 << 24) // 127**2
 
-TILE_RESULT = "rep_id bigint, links bigint, joined_to bigint"
+TILE_RESULT = "rep_id bigint, print bigint, links bigint, joined_to bigint"
 
 
 def group_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -32,15 +32,16 @@ def group_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     Rows link when their labels and lengths are equal and their cosine is at
     least the threshold.  Null labels, and vectors that are null, zero or hold
     null or non-finite components, link with nothing.  n_links counts other
-    rows, equal vectors included.
+    rows, equal vectors included.  Rows of one vec_id are one node of a component, and rows
+    without vec_id have links but no component.
     """
     usable = F.col("label").isNotNull() & F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0), F.lit(False))
     rows = vectors.select("vec_id", "label", F.when(usable, F.col("embedding")).alias("embedding"))
-    distinct = settled(rows.where("embedding is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("rep_id"), F.count("*").alias("copies")))
+    distinct = settled(rows.where("embedding is not null").groupBy("label", "embedding").agg(F.min("vec_id").alias("rep_id"), F.count("*").alias("copies")).withColumn("print", F.xxhash64("label", "embedding")))
     found = settled(_tiles(distinct).groupBy("label", "length", "low", "high").applyInPandas(lambda tile: _compare(tile, threshold), TILE_RESULT))
     roots = connected(found.select("rep_id", "joined_to"))
-    links = found.groupBy("rep_id").agg(F.sum("links").alias("links"))
-    known = distinct.join(links, "rep_id").join(roots.withColumnRenamed("node", "rep_id"), "rep_id", "left")
+    links = found.groupBy("print", F.col("rep_id").alias("of")).agg(F.sum("links").alias("links"))
+    known = distinct.join(links, (distinct["print"] == links["print"]) & F.col("rep_id").eqNullSafe(F.col("of"))).join(roots.withColumnRenamed("node", "rep_id"), "rep_id", "left")
     known = known.select("label", "embedding", (F.col("links") + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "rep_id").alias("component_id"))
     out = rows.join(known, ["label", "embedding"], "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
@@ -53,9 +54,9 @@ def _tiles(distinct: DataFrame) -> DataFrame:
     parts = sized.groupBy("label", "length").agg(F.ceil(F.count("*") / TILE).cast("bigint").alias("parts"))
     return (
         sized.join(parts, ["label", "length"])
-        .withColumn("part", F.pmod(F.xxhash64("rep_id"), "parts"))
+        .withColumn("part", F.pmod("print", "parts"))
         .withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)")))
-        .select("label", "length", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "rep_id", "copies", "embedding")
+        .select("label", "length", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "rep_id", "print", "copies", "embedding")
     )
 
 
@@ -79,8 +80,8 @@ def _compare(tile: pd.DataFrame, threshold: float) -> pd.DataFrame:
             links[others] += copies[rows] @ near
         a, b = np.nonzero(near & (labels[rows, None] != labels[None, others]))
         labels = merge_labels(labels, a + rows.start, b + others.start)
-    ids = tile["rep_id"].to_numpy()
-    return pd.DataFrame({"rep_id": ids, "links": links, "joined_to": ids[labels]})
+    ids = tile["rep_id"].astype("Int64")
+    return pd.DataFrame({"rep_id": ids, "print": tile["print"], "links": links, "joined_to": ids.array[labels]})
 
 
 def quantise(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

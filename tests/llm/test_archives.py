@@ -66,3 +66,24 @@ def test_no_records(spark, scratch_dir):
     records = archives.read_arc(spark, folder)
     archives.write_warc(archives.mark_revisits(records, rank=F.col("uri")), out)
     assert records.count() == archives.read_warc(spark, out).count() == 0
+
+
+def test_damaged_records_are_told(spark, scratch_dir):
+    whole = arc(1, HTTP + b"one", HTTP + b"two")
+    short = archives.arc_records(io.BytesIO(whole[:-2]), "x")
+    assert [(r["payload"], r["fault"]) for r in short][1:] == [(b"one", None), (b"tw", "truncated")]
+    broken = whole.replace(b" text/html 28\n", b" text/html many\n", 1)
+    rows = list(archives.arc_records(io.BytesIO(broken), "x"))
+    assert [(r["record_type"], r["fault"]) for r in rows] == [("warcinfo", None), ("unreadable", "header"), ("response", None)]
+    assert b"many" in rows[1]["payload"] and rows[1]["payload"].endswith(b"one\n") and rows[2]["payload"] == b"two"
+    later = list(archives.arc_records(io.BytesIO(whole.replace(b"\n1 0 made-up", b"\n9 0 made-up")), "x"))
+    assert [r["fault"] for r in later] == ["version", None, None]
+
+    folder, out = os.path.join(scratch_dir, "arc"), os.path.join(scratch_dir, "warc")
+    os.mkdir(folder)
+    for name, data in (("1.arc", arc(1, HTTP + b"same")[:-1]), ("2.arc", arc(1, HTTP + b"sameness")[:-5]), ("3.arc", broken)):
+        with open(os.path.join(folder, name), "wb") as file:
+            file.write(data)
+    archives.write_warc(archives.mark_revisits(archives.read_arc(spark, folder), rank=F.col("uri")), out)
+    back = archives.read_warc(spark, out).where("record_type != 'warcinfo'").collect()
+    assert sorted((bytes(r.payload), r.record_type, r.fault) for r in back) == [(b"same", "response", None), (b"same", "response", "truncated"), (b"two", "response", None)]

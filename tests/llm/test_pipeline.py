@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars int"
@@ -49,3 +51,20 @@ def test_without_labels_nothing_is_toxic(spark, scratch_dir):
     write(spark, scratch_dir, [(1, made_up(1), "a"), (2, None, "a")], [])
     docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
     assert corpus_pipeline.drop_toxic(spark, docs, scratch_dir).count() == 2
+
+
+def test_columns_of_any_name_are_kept(spark, scratch_dir):
+    write(spark, scratch_dir, [(1, made_up(1), "a"), (2, made_up(2), "b")], [])
+    docs = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name in ("id", "of", "size", "chance", "target", "taken", "repeats_of", "removed_chunks"):
+        docs = docs.withColumn(name, F.lit(name))
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = stage(spark, docs, scratch_dir)
+        assert out.columns == docs.columns and {r.size for r in out.collect()} == {"size"}
+
+
+def test_the_session_keeps_its_settings(spark, scratch_dir):
+    write(spark, scratch_dir, [(1, made_up(1), "a")], [])
+    before = spark.conf.get(corpus_pipeline.BATCH_SETTING)
+    corpus_pipeline.run(spark, scratch_dir)
+    assert spark.conf.get(corpus_pipeline.BATCH_SETTING) == before

@@ -64,3 +64,10 @@ def test_error_bound_decides_like_double_precision():
 
 def test_empty_table(spark):
     assert vectors.group_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [0.0, 1.0], 0), (2, [0.0, 1.0], 0), (None, [1.0, 1.0], 0), (None, [1.0, 1.0], 0)]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, label int")
+    got = sorted(((r.vec_id or 0, r.n_links, r.component_id or 0) for r in vectors.group_vectors(table).collect()))
+    assert got == [(0, 1, 0), (0, 1, 0), (1, 0, 1), (1, 1, 1), (2, 1, 1)]
