@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, tables_dir) and returns a DataFrame, which run()
 writes as Parquet and reads again for the next one.  All but the last return the
 columns of the documents table.
+Columns besides those are kept, whatever their names, unless they end in an underscore.
 """
 
 from __future__ import annotations
@@ -20,10 +21,12 @@ from pricevault.session import work_folder
 #: Documents that Spark hands to a Python worker at once.  Workers of one stage stay
 #: for a while beside those of the next, so each has to be small.
 BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH)
+    """For the stage that is called; run() sets the session back."""
+    spark.conf.set(BATCH_SETTING, BATCH)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,12 +52,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document as often as the mix takes it; one taken in part is there whole."""
-    measured = mixing.measure(docs)
+    # Rows travel as one column, so that theirs cannot clash with those of the mix.
+    measured = mixing.measure(docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row_")))
     mixed = queries.mix_by_quality(measured, read(spark, tables_dir, "labels")).where("taken > 0")
     times = F.ceil(F.col("taken") / F.col("size")).cast("int")
-    taken = mixed.select(F.col("doc_id").alias("id"), F.col("chance").alias("of"), F.explode(F.sequence(F.lit(1), times)))
+    taken = mixed.select(F.col("doc_id").alias("id_"), F.col("chance").alias("chance_"), F.explode(F.sequence(F.lit(1), times)))
     # No two documents are equal after the stage before, so each matches its own row only.
-    return measured.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("chance") == F.col("of"))).select(*docs.columns)
+    return measured.join(taken, F.col("doc_id").eqNullSafe(F.col("id_")) & (F.col("chance") == F.col("chance_"))).select("row_.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -76,7 +80,11 @@ STAGES = [
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The last stage's rows for the documents table in tables_dir."""
     docs, folder = read(spark, tables_dir, "documents"), work_folder(spark, "corpus")
-    for k, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, tables_dir).write.parquet(f"{folder}/{k}")
-        docs = spark.read.parquet(f"{folder}/{k}")
+    batch = spark.conf.get(BATCH_SETTING)
+    try:
+        for k, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, tables_dir).write.parquet(f"{folder}/{k}")
+            docs = spark.read.parquet(f"{folder}/{k}")
+    finally:
+        spark.conf.set(BATCH_SETTING, batch)
     return docs

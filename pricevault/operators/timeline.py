@@ -51,7 +51,7 @@ def adjusted_closes(gold: DataFrame) -> DataFrame:
     days = Window.partitionBy("symbol").orderBy("trade_date")
     ratio, close = F.col("change_ratio"), F.col("close_price")
     growth = F.when((ratio > -1) & (ratio < float("inf")), 1 + ratio).otherwise(close / F.lag(close).over(days))
-    later = days.rowsBetween(1, Window.unboundedFollowing)
-    last = F.last(close).over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    adjusted = last / F.coalesce(F.product("growth").over(later), F.lit(1.0))
+    newest = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    later = F.product("growth").over(newest.rowsBetween(Window.unboundedPreceding, -1))
+    adjusted = F.first(close).over(newest) / F.coalesce(later, F.lit(1.0))
     return gold.where(close > 0).withColumn("growth", growth).select("symbol", "trade_date", "close_price", adjusted.alias("adjusted_close"))

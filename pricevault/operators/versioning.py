@@ -84,11 +84,10 @@ def key_deliveries(quotes: DataFrame, deliveries: DataFrame, scope: str = "key")
     return pairs.join(delivery_order(deliveries), "file_id")
 
 
-def rank_deliveries(pairs: DataFrame, offset: Column | None = None, scope: str = "key") -> DataFrame:
-    """Number each scope's deliveries from 1 in delivery order, plus an offset."""
+def rank_deliveries(pairs: DataFrame, scope: str = "key") -> DataFrame:
+    """Number each scope's deliveries from 1 in delivery order."""
     rank = F.row_number().over(Window.partitionBy(*scope_columns(scope)).orderBy(*DELIVERY_ORDER))
-    version = rank if offset is None else rank + offset
-    return pairs.withColumn("version", version.cast("int"))
+    return pairs.withColumn("version", rank.cast("int"))
 
 
 def silver_history(quotes: DataFrame, deliveries: DataFrame, scope: str = "key") -> DataFrame:
@@ -104,31 +103,49 @@ def stored_key_versions(silver: DataFrame, scope: str = "key") -> DataFrame:
     return silver.groupBy(*scope_columns(scope)).agg(F.max("version").alias("stored_max"))
 
 
-def version_incoming(
-    incoming: DataFrame, deliveries: DataFrame, silver: DataFrame, scope: str = "key", also: tuple[str, ...] = ()
+def fresh_rows(incoming: DataFrame, silver: DataFrame, ids: list[str]) -> tuple[DataFrame, bool]:
+    """The incoming rows that silver does not hold yet, copy for copy, and whether it
+    holds parts of their deliveries.
+
+    ids names the columns that tell deliveries apart.  Their rows are counted on both
+    sides, and only deliveries that silver holds in part are compared row by row."""
+    counts = incoming.groupBy(*ids).agg(F.count(F.lit(1)).alias("rows"))
+    held = silver.join(counts.select(*ids), ids, "left_semi").groupBy(*ids).agg(F.count(F.lit(1)).alias("held"))
+    begun = counts.join(held, ids).withColumn("partly", F.col("held") < F.col("rows")).select(*ids, "partly").checkpoint()
+    fresh, partly = incoming.join(begun, ids, "left_anti"), begun.where("partly")
+    if partly.isEmpty():
+        return fresh, False
+    rest = incoming.join(partly, ids, "left_semi").exceptAll(silver.select(*incoming.columns).join(partly, ids, "left_semi"))
+    return fresh.unionByName(rest), True
+
+
+def version_rows(
+    fresh: DataFrame,
+    deliveries: DataFrame,
+    silver: DataFrame,
+    scope: str = "key",
+    also: tuple[str, ...] = (),
+    continued: bool = True,
+    order: tuple[str, ...] = tuple(DELIVERY_ORDER),
 ) -> DataFrame:
-    """Version incoming quote rows on top of stored silver.
-
-    Rows that silver already holds are left out, copy for copy: a load repeated
-    appends nothing, and one that stopped half-way appends the rest.  `also`
-    names columns of both tables that tell rows apart besides, such as the file
-    that a part of a delivery came in.  Rows of a delivery that has stored rows of their scope share the
-    version of those; others get their scope's stored maximum (0 when unseen)
-    plus the rank of their delivery among the incoming ones.
-
-    Stored silver is narrowed once, to the scopes the batch holds, so a load
-    costs in proportion to its batch, not to the stored history.
-    """
+    """Version new quote rows on top of stored silver.
+
+    Each delivery of a scope gets the scope's stored maximum (0 when unseen) plus
+    its rank among the incoming ones, by the columns `order` of deliveries.  With `continued`, silver can
+    hold other rows of the same deliveries, whose version theirs then share.  `also` names
+    columns that are kept besides.  Stored silver is narrowed to the scopes that the batch holds."""
     columns = scope_columns(scope)
-    batch = incoming.select(*BRONZE_COLUMNS, *also)
-    held = silver.join(batch.select(*columns).distinct(), columns, "left_semi")
-    same = held.join(batch.select("file_id").distinct(), "file_id", "left_semi")
-    fresh = batch.exceptAll(same.select(*BRONZE_COLUMNS, *also))
-    known = same.groupBy(*columns, "file_id").agg(F.max("version").alias("version"))
-    unknown = key_deliveries(fresh, deliveries, scope).join(known, [*columns, "file_id"], "left_anti")
-    pairs = unknown.join(stored_key_versions(held, scope), columns, "left")
-    offset = F.coalesce(F.col("stored_max"), F.lit(0))
-    versions = rank_deliveries(pairs, offset, scope).drop("modified_at", "stored_max").unionByName(known)
+    pairs = fresh.select(*columns, "file_id").distinct().join(deliveries.select("file_id", *(c for c in order if c != "file_id")), "file_id")
+    held = silver.join(fresh.select(*columns).distinct(), columns, "left_semi")
+    known = None
+    if continued:
+        known = held.join(fresh.select("file_id").distinct(), "file_id", "left_semi").groupBy(*columns, "file_id").agg(F.max("version").alias("version"))
+        pairs = pairs.join(known, [*columns, "file_id"], "left_anti")
+    ranked = pairs.join(stored_key_versions(held, scope), columns, "left")
+    rank = F.row_number().over(Window.partitionBy(*columns).orderBy(*order)) + F.coalesce("stored_max", F.lit(0))
+    versions = ranked.withColumn("version", rank.cast("int")).select(*columns, "file_id", "version")
+    if known is not None:
+        versions = versions.unionByName(known)
     rows = fresh.join(versions, [*columns, "file_id"])
     return with_business_key(rows).select(*SILVER_COLUMNS, *also)
 

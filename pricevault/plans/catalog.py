@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pricevault.plans import deliveries, gold, pages, requests, silver, timeline
+from pricevault.plans import analysis, deliveries, gold, pages, requests, silver, timeline
 
 REPORTS = {
     fn.__name__: fn
@@ -25,5 +25,7 @@ REPORTS = {
         pages.split_change, pages.normalize_amounts, pages.parse_trade_dates, pages.coerce_integers,
         pages.coerce_floats, pages.coerce_timestamps, pages.duplicate_pages, pages.page_gold_mismatches,
         timeline.quote_timeline, timeline.intraday_moves, timeline.adjusted_closes,
+        analysis.extract_audit, analysis.restated_reports, analysis.backfill_plan,
+        analysis.watchlist_correlations, analysis.watchlist_vs_market, analysis.price_indicators,
     )
 }

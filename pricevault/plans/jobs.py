@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricevault.functions.calendar import path_day, trade_month
+from pricevault.functions.calendar import path_day
 from pricevault.operators import latest, pages as pg, requests as req, versioning
 from pricevault.operators.deliveries import rows_of
 from pricevault.plans import defaults
@@ -81,45 +81,134 @@ def extract_to_bronze(
     return BronzeExtract(quotes=quotes, summary=summary, rejects=rejects)
 
 
+def extract_all_requests(
+    spark: SparkSession,
+    pages: DataFrame,
+    watchlist: DataFrame,
+    requests: DataFrame,
+    bronze_root: str,
+    quarantine_path: str | None = None,
+) -> None:
+    """Extract every request from its own pages, each into bronze objects of its own.
+
+    A request's quotes are those that extract_to_bronze takes, but only from pages that
+    carry its request_id.  They are header CSV files by trading day in a folder
+    request=<time>-<id>, which also tells the order of deliveries.  So no request rewrites
+    another's files, and all can run together.  Requests with files in the store are left out.
+    Rejected page rows are appended to quarantine_path with their reason."""
+    asked = req.resolvable(req.resolve_periods(requests)).join(requests.select("request_id", "requested_at"), "request_id")
+    label = F.concat(F.unix_micros("requested_at").cast("string"), F.lit("-"), F.col("request_id").cast("string"))
+    done = bronze.list_objects(spark, bronze_root).select(F.regexp_extract("object_path", REQUEST_FOLDER, 0).alias("folder")).distinct()
+    asked = asked.withColumn("folder", F.concat(F.lit("request="), label)).join(done, "folder", "left_anti")
+    of_request = pages.select("page_id", "request_id").where("request_id IS NOT NULL")
+    asked = asked.select("request_id", F.col("from_date").alias("first_day"), F.col("to_date").alias("last_day"), F.substring("folder", len("request=") + 1, 99).alias("request"))
+    watched = req.on_watchlist(pages.withColumn("symbol", req.clean_symbol(F.col("symbol"))), watchlist)
+    checkpoint_root(spark)
+    typed = pg.typed_rows(pg.pages_to_cells(watched.join(asked, "request_id", "left_semi"))).checkpoint()
+    if quarantine_path is not None:
+        pg.rejected(typed).join(of_request, "page_id").write.mode("append").parquet(quarantine_path)
+    wanted = pg.accepted(typed).join(of_request, "page_id").join(asked, "request_id").where("trade_date BETWEEN first_day AND last_day")
+    quotes = pg.latest_page_rows(wanted, pages, by=("request",)).checkpoint()
+    if not quotes.isEmpty():
+        bronze.write_daily(quotes, bronze_root, "request")
+
+
+#: The folder of an extracted request: the microsecond when it was made, and its id.
+REQUEST_FOLDER = r"request=(-?\d+)-(-?\d+)"
+
+
+def load_extracted(spark: SparkSession, silver_path: str, bronze_root: str) -> DataFrame:
+    """Load what extract_all_requests wrote, one delivery per request in the order they
+    were made; returns the appended rows."""
+    made, number = (F.regexp_extract(store.SOURCE, REQUEST_FOLDER, k).try_cast("bigint") for k in (1, 2))
+    rows = bronze.read_bronze(spark, bronze_root).withColumnRenamed("object_path", store.SOURCE)
+    rows = rows.withColumns({"modified_at": F.timestamp_micros(made), "file_id": number}).where("file_id IS NOT NULL")
+    return load_deliveries(spark, silver_path, rows, rows.select("file_id", "modified_at").distinct())
+
+
+def requests_to_gold(
+    spark: SparkSession,
+    pages: DataFrame,
+    watchlist: DataFrame,
+    requests: DataFrame,
+    bronze_root: str,
+    silver_path: str,
+    gold_path: str,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """Take all stored requests that are new from pages to gold; returns the gold table."""
+    extract_all_requests(spark, pages, watchlist, requests, bronze_root, quarantine_path)
+    return publish_gold(spark, silver_path, gold_path, changed=load_extracted(spark, silver_path, bronze_root))
+
+
 def silver_full_load(spark: SparkSession, bronze_root: str, deliveries: DataFrame, silver_path: str) -> DataFrame:
     """Rebuild silver from every bronze object stored now, all at version 1.
 
     Bronze is read with its declared schema and the whole silver table is
-    replaced, partitioned by month; older history does not survive.  Returns
+    replaced, partitioned by month; older history does not survive.  Rows of objects
+    that the delivery log lacks get an id made of path and time.  Returns
     the table read back, newest trade_date first, then symbol."""
-    rows = bronze.scan_all(spark, bronze_root, deliveries)
+    rows = bronze.with_delivery_ids(bronze.read_bronze(spark, bronze_root), deliveries)
+    rows = rows.withColumn("file_id", F.coalesce("file_id", bronze.object_id("object_path", "object_modified_at")))
+    rows = rows.withColumnsRenamed({"object_path": store.SOURCE, "object_modified_at": store.WRITTEN})
     store.overwrite_silver(versioning.stamp_initial_version(rows), silver_path)
     written = store.read_silver(spark, silver_path).select(*SILVER_COLUMNS)
     ties = [c for c in SILVER_COLUMNS if c not in ("trade_date", "symbol")]
     return written.orderBy(F.col("trade_date").desc(), F.col("symbol").asc(), *ties)
 
 
-def _touched_months(rows: DataFrame) -> DataFrame:
-    return rows.select(trade_month(F.col("trade_date")).alias(store.PARTITION)).distinct()
-
-
 def load_deliveries(
-    spark: SparkSession, silver_path: str, rows: DataFrame, deliveries: DataFrame, scope: str = "key"
+    spark: SparkSession,
+    silver_path: str,
+    rows: DataFrame,
+    deliveries: DataFrame,
+    scope: str = "key",
+    order: tuple[str, ...] = tuple(versioning.DELIVERY_ORDER),
 ) -> DataFrame:
     """Append delivered rows to silver as new versions; returns the appended rows.
 
     What silver already has of the rows is skipped, so a load can be repeated, or
     taken up again after it stopped half-way.  Rows are whole deliveries, or
-    parts of them with a column `source` that names the file each part is in.
-    Only the silver months the incoming rows touch are read (the semi-join on
-    the partition column lets Spark prune the rest at run time).  scope "day"
+    parts of them with a column `source` that names the file each part is in, or
+    bronze objects with `source` and `written_at`.
+    Only the silver months that the incoming rows touch are read.  scope "day"
     numbers the deliveries of a whole trading day together instead of each key
-    on its own."""
-    also = tuple(c for c in rows.columns if c == store.SOURCE)
-    incoming = rows.select(*BRONZE_COLUMNS, *also)
-    stored, load = store.read_silver(spark, silver_path), uuid.uuid4().hex
-    if stored.isEmpty() and not also:
-        versioned = versioning.silver_history(incoming, deliveries, scope)
-    else:
-        relevant = stored.join(_touched_months(incoming), store.PARTITION, "left_semi").select(*SILVER_COLUMNS, *also)
-        versioned = versioning.version_incoming(incoming, deliveries, relevant, scope, also)
-    store.append_silver(versioned, silver_path, load)
-    return store.read_silver(spark, silver_path).where(F.col(store.LOAD) == load).select(*SILVER_COLUMNS)
+    on its own; `order` names the columns of deliveries that order them."""
+    checkpoint_root(spark)
+    also = tuple(c for c in rows.columns if c in (store.SOURCE, store.WRITTEN))
+    ids = list(also) if store.WRITTEN in also else ["file_id", *also]
+    incoming, load = rows.select(*BRONZE_COLUMNS, *also), uuid.uuid4().hex
+    months = store.months_of(incoming)
+    relevant = store.read_silver(spark, silver_path, months=months)
+    if months:
+        loaded = relevant.select(*incoming.columns).unionByName(store.read_aside(spark, silver_path, months).select(*incoming.columns))
+        fresh, partly = versioning.fresh_rows(incoming, loaded, ids)
+        versioned = versioning.version_rows(fresh, deliveries, relevant, scope, also, partly or ids == ["file_id", store.SOURCE], order)
+        store.append_silver(versioned, silver_path, load)
+    return store.read_silver(spark, silver_path, months=months).where(F.col(store.LOAD) == load).select(*SILVER_COLUMNS, *also)
+
+
+def silver_load_files(
+    spark: SparkSession, silver_path: str, bronze_root: str, cutoff: dt.datetime | None = None, day: dt.date | None = None
+) -> DataFrame:
+    """Load the bronze objects modified at or after a cutoff, told by the store itself
+    and not by a delivery log; with a day, only those filed under it.
+
+    The cutoff defaults to the start of today in market time.  Objects rank by
+    modification time, then path.  Silver keeps both with each row, so an object is loaded
+    again only once it has been rewritten.  Returns the appended rows with `source`, the
+    object's path in the bronze folder, and `written_at`."""
+    if cutoff is None:
+        cutoff = defaults.market_day_start(market_today())
+    found = bronze.read_bronze(spark, bronze_root) if day is None else bronze.read_bronze_day(spark, bronze_root, day)
+    return load_objects(spark, silver_path, found.where(F.col("object_modified_at") >= F.lit(cutoff)))
+
+
+def load_objects(spark: SparkSession, silver_path: str, found: DataFrame) -> DataFrame:
+    """Load rows of bronze objects, as read_bronze gives them, as one new version per object."""
+    rows = found.withColumn("file_id", bronze.object_id("object_path", "object_modified_at"))
+    rows = rows.withColumnsRenamed({"object_path": store.SOURCE, "object_modified_at": store.WRITTEN})
+    return load_deliveries(spark, silver_path, rows, rows.select("file_id", store.WRITTEN, store.SOURCE).distinct(), order=(store.WRITTEN, store.SOURCE))
 
 
 def silver_load_modified(
@@ -170,25 +259,24 @@ def publish_gold(
     changed: DataFrame | None = None,
     grain: str = store.PARTITION,
     deliveries: DataFrame | None = None,
+    months: list[str] | None = None,
 ) -> DataFrame:
     """Publish current quotes for every gold partition the changed silver rows touch.
 
     Gold is partitioned by month (or by day with grain="day").  Each touched
     partition is recomputed from all of silver and replaces its files;
     untouched partitions keep theirs.  Silver is read only for the touched
-    months (the month semi-join prunes its partitions at run time), and with
-    grain="day" only for the touched days within them.  Without changed rows
+    months, and with grain="day" only for the touched days within them.  The months can be named instead.  Without either
     every partition is rebuilt, and those that silver no longer holds go.  After
     a full load, give the delivery log, which tells the latest delivery.  Publishing twice leaves the same table.
     Returns the gold table read back."""
-    silver = store.read_silver(spark, silver_path)
-    if changed is not None:
-        silver = silver.join(_touched_months(changed), store.PARTITION, "left_semi")
-        if grain != store.PARTITION:
-            silver = silver.join(changed.select("trade_date").distinct(), "trade_date", "left_semi")
+    months = months if changed is None else store.months_of(changed)
+    silver = store.read_silver(spark, silver_path, months=months)
+    if changed is not None and grain != store.PARTITION:
+        silver = silver.join(changed.select("trade_date").distinct(), "trade_date", "left_semi")
     current = latest.latest_from_silver(silver.select(*SILVER_COLUMNS), deliveries)
-    if changed is None or not changed.isEmpty():
-        store.overwrite_gold_partitions(current, gold_path, grain=grain, all_partitions=changed is None)
+    if months is None or months:
+        store.overwrite_gold_partitions(current, gold_path, grain=grain, all_partitions=months is None)
     return store.read_gold(spark, gold_path, grain=grain).drop(grain)
 
 

@@ -11,6 +11,8 @@ nothing beyond Spark itself.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +20,17 @@ from pyspark.sql import types as T
 
 from pricevault.functions.calendar import trade_month
 from pricevault.schema import GOLD_COLUMNS, GOLD_SCHEMA, SILVER_COLUMNS, SILVER_SCHEMA
+from pricevault.session import work_folder
 
 PARTITION = "month"
-# Kept with silver rows besides their columns: the file that a part of a delivery
-# landed in (null for whole deliveries), and the load that stored the row.
+# Kept with silver rows besides their columns: where the row came from if not as a whole
+# delivery of the log (a file of a part of one, a bronze object, a web page), when that
+# object was written, whether a repair changed the row, and the load that stored it.
 SOURCE = "source"
+WRITTEN = "written_at"
+REPAIRED = "repaired"
 LOAD = "load"
+KEPT = {SOURCE: T.StringType(), WRITTEN: T.TimestampType(), REPAIRED: T.BooleanType(), LOAD: T.StringType()}
 DEFAULT_FORMAT = "parquet"
 # Partition columns a table can use, with the format of trade_date they hold.
 GRAINS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
@@ -36,12 +43,8 @@ def partition_value(grain: str = PARTITION):
     return F.date_format(F.col("trade_date"), GRAINS[grain])
 
 
-def _with_text(schema: T.StructType, *names: str) -> T.StructType:
-    return T.StructType([*schema.fields, *(T.StructField(name, T.StringType(), True) for name in names)])
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, *more: str) -> DataFrame:
-    full = _with_text(schema, *more)
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, partition: str) -> DataFrame:
+    full = T.StructType([*schema.fields, T.StructField(partition, T.StringType(), True)])
     try:
         return spark.read.format(fmt).schema(full).load(path)
     except AnalysisException as error:
@@ -50,9 +53,36 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, *more:
         raise
 
 
-def read_silver(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
-    """Every stored silver row with declared types; a missing table reads as empty."""
-    return _read(spark, path, SILVER_SCHEMA, fmt, SOURCE, LOAD, PARTITION)
+def read_silver(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, months: list[str] | None = None) -> DataFrame:
+    """Every stored silver row with declared types, of these months only if given; a
+    missing table reads as empty.  Only the folders of the months are listed and read."""
+    schema = T.StructType([*SILVER_SCHEMA.fields, *(T.StructField(name, data_type, True) for name, data_type in KEPT.items())])
+    rows = _read(spark, path, schema, fmt, PARTITION)
+    return rows if months is None else rows.where(F.col(PARTITION).isin(months))
+
+
+def aside_path(path: str) -> str:
+    return f"{path.rstrip('/')}-aside"
+
+
+def read_aside(spark: SparkSession, path: str, months: list[str] | None = None) -> DataFrame:
+    """Rows that were taken out of the silver table at this path, with the reason `why`:
+    'archived' or 'withdrawn'.  They count as loaded, so no load brings them back."""
+    schema = T.StructType([*SILVER_SCHEMA.fields, *(T.StructField(name, data_type, True) for name, data_type in KEPT.items()), T.StructField("why", T.StringType(), True)])
+    rows = _read(spark, aside_path(path), schema, "parquet", PARTITION)
+    return rows if months is None else rows.where(F.col(PARTITION).isin(months))
+
+
+def set_aside(rows: DataFrame, path: str, months: list[str], why: str) -> None:
+    """Add silver rows to those set aside; copies that an interrupted run left there count."""
+    columns = [*SILVER_COLUMNS, *KEPT, PARTITION]
+    there = read_aside(rows.sparkSession, path, months).where(F.col("why") == why).select(*columns)
+    _balanced(rows.select(*columns).exceptAll(there).withColumn("why", F.lit(why))).write.mode("append").partitionBy(PARTITION).parquet(aside_path(path))
+
+
+def months_of(rows: DataFrame) -> list[str]:
+    """The partitions that rows fall into: one for each month of history at most."""
+    return sorted(r[0] for r in rows.select(trade_month(F.col("trade_date"))).distinct().collect() if r[0])
 
 
 def read_gold(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, grain: str = PARTITION) -> DataFrame:
@@ -79,27 +109,33 @@ def append_silver(rows: DataFrame, path: str, load: str, fmt: str = DEFAULT_FORM
 
 
 def _stored(rows: DataFrame, load: str) -> DataFrame:
-    source = F.col(SOURCE) if SOURCE in rows.columns else F.lit(None).cast("string")
-    out = rows.withColumn(SOURCE, source).withColumn(LOAD, F.lit(load))
-    return _partitioned(out, [*SILVER_COLUMNS, SOURCE, LOAD])
+    missing = {name: F.lit(None).cast(data_type) for name, data_type in KEPT.items() if name not in rows.columns}
+    return _partitioned(rows.withColumns({**missing, LOAD: F.lit(load)}), [*SILVER_COLUMNS, *KEPT])
 
 
-def _refuse_self_overwrite(rows: DataFrame, path: str) -> None:
-    """An overwrite from a plan that reads its own target would delete the
-    input before reading it and leave the table empty; refuse it.  The files
-    are those that Spark has listed to plan the scan."""
-    target = path.rstrip("/").replace("file://", "").replace("file:", "")
-    for source in rows.inputFiles():
-        if source.replace("file://", "").replace("file:", "").startswith(target + "/"):
-            raise ValueError(f"refusing to overwrite {path} from a plan that reads it; write elsewhere first")
+def replace_months(rows: DataFrame, path: str, months: list[str], fmt: str = DEFAULT_FORMAT) -> None:
+    """Make rows (of read_silver) all that silver holds of these months; the others keep their files.
+
+    The rows may be computed from the months they replace: they are written aside
+    first, where a copy stays until spark.checkpoint.dir is cleaned."""
+    spark, aside = rows.sparkSession, work_folder(rows.sparkSession, "silver-months")
+    _balanced(rows.select(*SILVER_COLUMNS, *KEPT, PARTITION)).write.partitionBy(PARTITION).parquet(aside)
+    kept = spark.read.schema(rows.select(*SILVER_COLUMNS, *KEPT, PARTITION).schema).parquet(aside)
+    _balanced(kept).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).save(path)
+    left = {r[0] for r in kept.select(PARTITION).distinct().collect()}
+    for month in set(months) - left:
+        kept.where(F.lit(False)).drop(PARTITION).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{PARTITION}={month}")
 
 
 def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> None:
     """Replace the whole silver table; no earlier version stays visible.
 
-    The rows must not be computed from the table being replaced."""
-    _refuse_self_overwrite(rows, path)
-    ordered = _balanced(_stored(rows, "full")).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
+    The rows may be computed from the table itself: they are written aside first,
+    so a failure while they are computed leaves the table as it was."""
+    aside = work_folder(rows.sparkSession, "silver-full")
+    stored = _stored(rows, uuid.uuid4().hex)
+    _balanced(stored).write.partitionBy(PARTITION).parquet(aside)
+    ordered = _balanced(rows.sparkSession.read.schema(stored.schema).parquet(aside)).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
     (
         ordered.write.format(fmt)
         .mode("overwrite")
@@ -123,3 +159,8 @@ def overwrite_gold_partitions(
         .partitionBy(grain)
         .save(path)
     )
+
+
+def empty_gold_month(spark: SparkSession, path: str, month: str, fmt: str = DEFAULT_FORMAT) -> None:
+    """Leave a month of gold without rows."""
+    spark.createDataFrame([], GOLD_SCHEMA).write.format(fmt).mode("overwrite").save(f"{path.rstrip('/')}/{PARTITION}={month}")

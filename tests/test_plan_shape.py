@@ -89,9 +89,22 @@ def test_incremental_publish_prunes_silver_months(spark, scratch_dir, small_dir)
     silver = os.path.join(scratch_dir, "silver")
     jobs.load_deliveries(spark, silver, tables.quotes(spark, small_dir), tables.deliveries(spark, small_dir))
     changed = store.read_silver(spark, silver).where(F.col("trade_date") >= dt.date(2024, 12, 1))
-    touched = store.read_silver(spark, silver).join(jobs._touched_months(changed), "month", "left_semi")
+    touched = store.read_silver(spark, silver, months=store.months_of(changed))
     text = _plan(latest.latest_from_silver(touched.drop("month")))
-    assert "dynamicpruningexpression(month" in text
+    partitions = text[text.index("PartitionFilters"):].splitlines()[0]
+    assert "month" in partitions and "2024-12" in partitions and "2024-11" not in partitions
+
+
+def test_a_load_reads_its_rows_back_from_its_months(spark, scratch_dir, small_dir):
+    from pyspark.sql import functions as F
+
+    from pricevault.plans import jobs
+    from pricevault.sources import tables
+
+    rows = tables.quotes(spark, small_dir).where(F.month("trade_date") == 12)
+    text = _plan(jobs.load_deliveries(spark, os.path.join(scratch_dir, "silver"), rows, tables.deliveries(spark, small_dir)))
+    partitions = text[text.index("PartitionFilters"):].splitlines()[0]
+    assert "2024-12" in partitions and "2024-11" not in partitions
 
 
 def test_key_lookup_reaches_the_scan(spark, small_dir):
