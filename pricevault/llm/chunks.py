@@ -2,21 +2,20 @@
 
 A text is cut into lines, and these into their clauses.  A rolling hash
 over neighbouring lines decides where chunks end: where it is lower than at the
-lines beside it.  So the cuts depend on nearby text only, and a passage that
+two lines on either side.  So the cuts depend on nearby text only, and a passage that
 moves to another place keeps its chunks.  Chunks that occur again, byte for byte,
 are removed after their first occurrence.  Short ones count together with their
-neighbours, so a passage of many short chunks goes like one of a few long ones.  At both
-ends of what is removed, the lines beside it go too as far as they repeat.
+neighbours, so a passage of many short chunks goes like one of a few long ones.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from itertools import accumulate, repeat
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
@@ -25,24 +24,25 @@ from pyspark.sql import functions as F
 
 from pricevault.llm.tables import settled
 
-#: A line with its break, a clause with the mark that ends it, or eight words of a longer one, each with
+#: A line with its break, a clause with the mark that ends it, or five words of a longer one, each with
 #: the spaces after; then nothing.
-LINES = re.compile(r"(?:[^ \n.!?,;]* ){0,7}[^ \n.!?,;]*[.!?,;\n]*[ \t]*").findall
+LINES = re.compile(r"(?:[^ \n.!?,;]* ){0,4}[^ \n.!?,;]*[.!?,;\n]*[ \t]*").findall
 WHOLE = (1 << 64) - 1
 TURN = 0x9E3779B97F4A7C15
 ROWS_AT_ONCE = 512
-#: Chunks at each end of a removed run whose lines are compared.
-BESIDE = 2
+#: Bits that tell which hashes may be repeated, sent to all tasks: 16 MB.
+BITS = 1 << 27
 #: Keys of rows without doc_id begin here.
 UNNAMED = 1 << 62
 
 
 def cut(text: str) -> list[str]:
-    """The chunks of a text; joined they are the text.  Each has two lines or more, if the text has."""
+    """The chunks of a text; joined they are the text.  Each has three lines or more, if the text has."""
     lines = LINES(text)[:-1]
     hashes = [xxhash.xxh64_intdigest(line.rstrip()) for line in lines]
     rolling = [(a * TURN + b) * TURN & WHOLE for a, b in zip([0, *hashes], hashes)]
-    ends = [i + 1 for i in range(1, len(lines) - 2) if rolling[i - 1] > rolling[i] <= rolling[i + 1]]
+    around = zip(rolling, rolling[1:], rolling[2:], rolling[3:], rolling[4:])
+    ends = [i for i, (a, b, here, c, d) in enumerate(around, 3) if here < a and here < b and here <= c and here <= d]
     return ["".join(lines[a:b]) for a, b in zip([0, *ends], [*ends, len(lines)]) if b > a]
 
 
@@ -62,142 +62,87 @@ def spans(chunks: list[str], least_words: int) -> list[tuple[int, int]]:
     return sorted((a, b) for a, b in found if a >= 0 and b <= len(chunks))
 
 
-def chunk_hash(chunk: str, seed: int = 1) -> int:
-    value = xxhash.xxh64_intdigest(chunk.strip(), seed & WHOLE)
+def chunk_hash(chunk: str) -> int:
+    value = xxhash.xxh64_intdigest(chunk.strip(), 1)
     return value - (1 << 64) if value >> 63 else value
 
 
-def runs(covered: set[int]) -> list[tuple[int, int]]:
-    """Ranges of neighbouring numbers."""
-    return [(i, next(j for j in range(i + 1, i + len(covered) + 1) if j not in covered)) for i in sorted(covered) if i - 1 not in covered]
-
-
-def beside(chunks: list[str], numbers: dict[tuple[int, int], int], run: tuple[int, int]) -> Iterator[list[tuple[int, int, str]]]:
-    """The lines before and after a run of chunks, nearest first, as lists of (hash, place, line).
-
-    numbers has the hashes of the spans that make up the run.  A line's hash covers the
-    span at the end of the run and all lines between, so equal ones stand in equal places.  place
-    is how many characters from the end of the run on the line reaches."""
-    start, end = run
-    before, after = LINES("".join(chunks[max(0, start - BESIDE) : start]))[-2::-1], LINES("".join(chunks[end : end + BESIDE]))[:-1]
-    for (a, b), number in numbers.items():
-        for side, lines, here in ((2, before, a == start), (3, after, b == end)):
-            if here and lines:
-                found, at, place = [], number ^ side, 0
-                for line in lines:
-                    at, place = chunk_hash(line, at), place + len(line)
-                    found.append((at, place if side == 3 else -place, line))
-                yield found
-
-
 def remove_repeated(docs: DataFrame, least_words: int = 12) -> DataFrame:
-    """The documents without passages that an earlier document has, or the same one further up.
+    """The documents without chunks that an earlier document has, or the same one further up.
 
     Adds removed_chunks, their number, and repeats_of, the smallest doc_id that
     has one of them; columns of these names are replaced.  Runs of repeated chunks with fewer
     than least_words words stay.  Earlier is the smaller doc_id; rows without one come last, told
-    apart by their texts.  Rows of one doc_id, or of one text without doc_id, count as one document, and each
-    keeps what it had first.  Null texts stay null.  docs must not have columns that end in an underscore.
+    apart by their texts.  Rows of one doc_id, or of one text without doc_id, count as one
+    document, and each keeps what it had first.  Null texts stay null.  docs must not have
+    columns that end in an underscore.
     """
     unnamed = F.xxhash64("text").bitwiseAND(UNNAMED - 1) + UNNAMED
     keyed = docs.withColumn("key_", F.coalesce("doc_id", unnamed))
-    listed = settled(_list_spans(keyed, least_words))
-    repeated = listed.groupBy("hash_").agg(F.min("key_").alias("first_"), F.sum("times_").alias("times_")).where("times_ > 1").select("hash_", "first_")
+    listed = settled(_list_chunks(keyed, least_words))
+    repeated = settled(listed.groupBy("hash_").agg(F.min("key_").alias("first_"), F.sum("times_").alias("times_")).where("times_ > 1").select("hash_", "first_"))
+    # Equal chunks meet under their bytes; a hash that stands for two texts removes nothing.
+    texts = _list_chunks(keyed, least_words, _bits(repeated)).groupBy("hash_", "chunk").agg(F.count("*").alias("times_"))
+    unlike = texts.groupBy("hash_").agg(F.count("*").alias("texts_")).where("texts_ > 1")
     gone = F.col("key_") != F.col("first_")
-    lists = listed.join(repeated, "hash_").groupBy("key_").agg(
-        F.collect_set(F.when(gone, F.col("hash_"))).alias("gone_"), F.collect_set(F.when(~gone, F.col("hash_"))).alias("once_"), F.min(F.when(gone, F.col("first_"))).alias("from_")
-    )
-    met = keyed.join(lists, "key_", "left")
-
-    # The bytes behind equal hashes: of repeated chunks, and of the lines beside them.
-    equal = _compared(met, least_words, with_text=True).groupBy("hash_", "part").agg(F.min("key_").alias("first_"))
-    equal = equal.groupBy("hash_").agg(F.count("*").alias("texts_"), F.min("first_").alias("first_"))
-    own = _compared(met, least_words, with_text=False).select("key_", "hash_", "line_").distinct().join(equal, "hash_")
-    checked = own.groupBy("key_").agg(
-        F.collect_list(F.when(F.col("line_") & (F.col("texts_") == 1) & gone, F.col("hash_"))).alias("lines_"), F.collect_list(F.when(F.col("texts_") > 1, F.col("hash_"))).alias("unlike_")
+    lists = listed.join(repeated.join(unlike, "hash_", "left_anti"), "hash_").groupBy("key_").agg(
+        F.collect_list(F.when(gone, F.col("hash_"))).alias("gone_"), F.collect_list(F.when(~gone, F.col("hash_"))).alias("once_"), F.min(F.when(gone, F.col("first_"))).alias("from_")
     )
 
     @F.pandas_udf("text string, removed int")
-    def without(texts: pd.Series, gone: pd.Series, once: pd.Series, lines: pd.Series, unlike: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_without(*row) for row in zip(texts, gone, once, lines, unlike, repeat(least_words))], columns=["text", "removed"])
+    def without(texts: pd.Series, gone: pd.Series, once: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_without(*row) for row in zip(texts, gone, once, repeat(least_words))], columns=["text", "removed"])
 
-    kept = met.join(checked, "key_", "left").withColumn("kept_", without("text", "gone_", "once_", "lines_", "unlike_"))
+    kept = keyed.join(lists, "key_", "left").withColumn("kept_", without("text", "gone_", "once_"))
     columns = [F.col("kept_.text") if c == "text" else F.col(c) for c in docs.columns if c not in ("removed_chunks", "repeats_of")]
     return kept.select(*columns, F.col("kept_.removed").alias("removed_chunks"), F.when(F.col("from_") < UNNAMED, F.col("from_")).alias("repeats_of"))
 
 
-def _rows(docs: DataFrame, listed: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
-    """The rows that `listed` gives for each document, from all of its columns."""
-    types = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_()}
-    names, kinds = zip(*(column.split(" ") for column in schema.split(", ")))
+def _bits(repeated: DataFrame) -> np.ndarray:
+    """BITS bits as 64-bit words, of which that of every repeated hash, modulo BITS, is set."""
+    bit = F.pmod("hash_", F.lit(BITS))
+    words = repeated.groupBy(F.shiftright(bit, 6).alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(hash_, {BITS}) & 63 AS INT))")).alias("bits")).toArrow()
+    out = np.zeros(BITS // 64, np.int64)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return out
+
+
+def _list_chunks(keyed: DataFrame, least_words: int, bits: np.ndarray | None = None) -> DataFrame:
+    """(key_, hash_, times_): the spans of chunks of every document.  With bits, (hash_, chunk):
+    the texts of those that may be repeated."""
+    shared = None if bits is None else keyed.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                rows = [row for values in zip(*(c.to_pylist() for c in part.columns)) for row in listed(*values)]
-                columns = list(zip(*rows)) or [[]] * len(names)
-                yield pa.RecordBatch.from_arrays([pa.array(c, types[kind]) for c, kind in zip(columns, kinds)], names=names)
-
-    return docs.mapInArrow(run, schema)
-
-
-def _list_spans(keyed: DataFrame, least_words: int) -> DataFrame:
-    """(key_, hash_, times_): the spans of chunks of every document."""
-
-    def listed(key: int, text: str | None) -> Iterable[tuple]:
-        chunks = cut(text or "")
-        return ((key, number, n) for number, n in Counter(chunk_hash("".join(chunks[a:b])) for a, b in spans(chunks, least_words)).items())
-
-    return _rows(keyed.select("key_", "text"), listed, "key_ bigint, hash_ bigint, times_ bigint")
-
-
-def _compared(met: DataFrame, least_words: int, with_text: bool) -> DataFrame:
-    """(key_, hash_, line_, part): repeated spans and the lines beside runs of them (line_), with their texts or without."""
-
-    def listed(key: int, text: str | None, gone: list[int] | None, once: list[int] | None) -> Iterable[tuple]:
-        if text is None or gone is None:
-            return
-        chunks, known = cut(text), {*gone, *once}
-        found = {(a, b): number for a, b in spans(chunks, least_words) if (number := chunk_hash("".join(chunks[a:b]))) in known}
-        for (a, b), number in found.items():
-            yield key, number, False, "".join(chunks[a:b]).strip() if with_text else None
-        covered = ({i for (a, b), number in found.items() if number in some for i in range(a, b)} for some in (known, set(gone)))
-        for run in {run for each in covered for run in runs(each)}:
-            for lines in beside(chunks, found, run):
-                for number, _, line in lines:
-                    yield key, number, True, line.strip() if with_text else None
-
-    return _rows(met.select("key_", "text", "gone_", "once_"), listed, "key_ bigint, hash_ bigint, line_ boolean, part string")
-
-
-def _without(text: str | None, gone, once, lines, unlike, least_words: int) -> tuple[str | None, int]:
-    """The text without the spans of chunks that are gone, the lines beside them that are, and
-    repeats of what is kept once.  Hashes in `unlike` stand for several texts and remove nothing."""
+                keys, found, sizes = batch.column(0).slice(at, ROWS_AT_ONCE), [], []
+                for text in batch.column(1).slice(at, ROWS_AT_ONCE).to_pylist():
+                    chunks = cut(text or "")
+                    found += ["".join(chunks[a:b]).strip() for a, b in spans(chunks, least_words)]
+                    sizes.append(len(found))
+                hashes = np.fromiter(map(chunk_hash, found), np.int64, len(found))
+                if shared is None:
+                    of = np.repeat(keys.to_numpy(), np.diff([0, *sizes]))
+                    yield pa.RecordBatch.from_arrays([pa.array(of), pa.array(hashes), pa.array(np.ones(len(found), np.int64))], names=["key_", "hash_", "times_"])
+                else:
+                    bit = hashes & BITS - 1
+                    some = np.flatnonzero(shared.value[bit >> 6] >> (bit & 63) & 1)
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes[some]), pa.array([found[i] for i in some], pa.string())], names=["hash_", "chunk"])
+
+    return keyed.select("key_", "text").mapInArrow(run, "key_ bigint, hash_ bigint, times_ bigint" if bits is None else "hash_ bigint, chunk string")
+
+
+def _without(text: str | None, gone, once, least_words: int) -> tuple[str | None, int]:
+    """The text without the spans of chunks that are gone and without repeats of those kept once."""
     if text is None or gone is None:
         return text, 0
-    unlike = set() if unlike is None else set(unlike)
-    gone, once, lines, ends, removed, found = set(gone) - unlike, set(once) - unlike, set() if lines is None else set(lines), {}, set(), {}
+    gone, once, ends, removed = set(gone), set(once), {}, set()
     chunks = cut(text)
     for a, b in spans(chunks, least_words):
         number = chunk_hash("".join(chunks[a:b]))
         if number in gone:
             removed.update(range(a, b))
-            found[a, b] = number
         elif number in once:
             # A repeat that overlaps the first occurrence leaves that whole.
             removed.update(range(max(a, ends.setdefault(number, b)), b))
-    at = [0, *accumulate(map(len, chunks))]
-    cuts = [(at[i], at[i + 1]) for i in sorted(removed)]
-    if lines:
-        for start, end in runs({i for a, b in found for i in range(a, b)}):
-            for side in beside(chunks, found, (start, end)):
-                for number, place, _ in side:
-                    if number not in lines:
-                        break
-                    cuts.append((at[end], at[end] + place) if place > 0 else (at[start] + place, at[start]))
-    kept, done = [], 0
-    for start, end in sorted(cuts):
-        kept.append(text[done:start])
-        done = max(done, end)
-    return "".join([*kept, text[done:]]), len(removed)
+    return "".join(chunk for i, chunk in enumerate(chunks) if i not in removed), len(removed)

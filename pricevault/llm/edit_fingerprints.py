@@ -7,7 +7,8 @@ between them soon fall into step again, so the notes of close texts differ in
 few places.  A fingerprint samples the notes over the whole walk, at two
 densities, so that texts on either side of a length class can be compared.
 
-Candidates share a band of sampled notes; likeness() then verifies them.
+Candidates share a band of sampled notes; likeness() then verifies them.  near_texts()
+finds all of a table that way.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricevault.llm.components import connected, merge_labels
+from pricevault.llm.tables import settled
+
 SLOTS = 128
 BAND = 8
 ALPHABET = 255
@@ -107,6 +111,68 @@ def share_band(a: str, b: str) -> bool:
     return bool(both) and any(both[0][i : i + BAND] == both[1][i : i + BAND] != PAST_END * BAND for i in range(0, SLOTS, BAND)) or a == b
 
 
+#: Fingerprints of one band on each side of a comparison.
+TILE = 1 << 12
+
+
+def near_texts(docs: DataFrame, least: float = 0.5) -> DataFrame:
+    """(doc_id, fingerprint, group_id) for every row: group_id is the smallest doc_id that links lead to.
+
+    Texts link if their fingerprints share a band and their likeness is at least `least`.  Null
+    texts count as empty.  Equal fingerprints are compared once; rows without doc_id belong to the
+    group of their fingerprint, which is null if no other row there has one.  A band that many share is dealt into tiles."""
+
+    @F.pandas_udf("string")
+    def of(texts: pd.Series) -> pd.Series:
+        return pd.Series(fingerprints(texts.fillna("").tolist()), dtype="object")
+
+    rows = settled(docs.select("doc_id", of("text").alias("fingerprint")))
+    prints = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("rep_id")).where("rep_id IS NOT NULL")
+    bands = F.explode(F.array(*[F.struct(F.lit(i // SLOTS).alias("more"), F.lit(i % SLOTS).alias("place"), F.substring("fingerprint", 3 + i, BAND).alias("notes")) for i in range(0, 2 * SLOTS, BAND)])).alias("b")
+    density = F.substring("fingerprint", 1, 2).cast("int") + F.col("b.more")
+    marks = prints.select("rep_id", "fingerprint", bands).where(F.col("b.notes") != PAST_END * BAND).select("rep_id", F.xxhash64(density, "b.place", "b.notes").alias("band"))
+    shared = marks.groupBy("band").agg(F.ceil(F.count("*") / TILE).alias("parts"), F.count("*").alias("n")).where("n > 1").drop("n")
+    own = F.pmod(F.xxhash64("rep_id"), F.col("parts"))
+    met = marks.join(shared, "band").select("rep_id", "band", own.alias("part"), F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("other"))
+    tiles = met.join(prints, "rep_id").select("band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "rep_id", "fingerprint")
+    key = ["band", "low", "high"]
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare the rows of each tile, which follow each other."""
+        tile, now = [], None
+        for batch in batches:
+            found = []
+            for *place, part, rep_id, fingerprint in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != now:
+                    found += _links(tile, least)
+                    tile, now = [], place
+                tile.append((part, rep_id, fingerprint))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*_links(tile, least))] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
+
+    roots = connected(tiles.repartition(*key).sortWithinPartitions(*key, "part").mapInArrow(links, "a bigint, b bigint"))
+    groups = prints.join(roots, F.col("rep_id") == F.col("node"), "left").select(F.col("fingerprint").alias("of_"), F.coalesce("root", "rep_id").alias("group_id"))
+    return rows.join(groups, F.col("fingerprint") == F.col("of_"), "left").select("doc_id", "fingerprint", "group_id")
+
+
+def _links(tile: list[tuple[int, int, str]], least: float) -> list[tuple[int, int]]:
+    """Each rep_id of (part, rep_id, fingerprint) rows with the first one that links lead to.  All
+    rows belong to one band, so their length classes are equal or neighbours."""
+    if len(tile) < 2:
+        return []
+    notes = np.array([fingerprint[2:] for _, _, fingerprint in tile]).view("<u4").reshape(len(tile), 2, SLOTS).astype(np.uint8)
+    level = np.array([int(fingerprint[:2]) for _, _, fingerprint in tile])
+    labels, end = np.arange(len(tile)), ord(PAST_END)
+    for i in range(len(tile) - 1):
+        later = np.arange(i + 1, len(tile))
+        gap = level[later] - level[i]
+        mine, theirs = notes[i, (gap == 1).astype(int)], notes[later, (gap == -1).astype(int)]
+        counted = ((mine != end) | (theirs != end)).sum(axis=1)
+        near = later[((mine == theirs) & (mine != end)).sum(axis=1) >= least * np.maximum(counted, 1)]
+        labels = merge_labels(labels, np.full(len(near), i), near)
+    return [(tile[i][1], tile[j][1]) for i, j in enumerate(labels) if i != j]
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """One row per document: its fingerprint, that of its text with the last quarter
     replaced by the start of the next document, and how near both the edited text

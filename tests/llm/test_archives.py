@@ -86,4 +86,4 @@ def test_damaged_records_are_told(spark, scratch_dir):
             file.write(data)
     archives.write_warc(archives.mark_revisits(archives.read_arc(spark, folder), rank=F.col("uri")), out)
     back = archives.read_warc(spark, out).where("record_type != 'warcinfo'").collect()
-    assert sorted((bytes(r.payload), r.record_type, r.fault) for r in back) == [(b"same", "response", None), (b"same", "response", "truncated"), (b"two", "response", None)]
+    assert sorted(((bytes(r.payload), r.record_type, r.fault) for r in back), key=str) == [(b"same", "response", "truncated"), (b"same", "response", None), (b"two", "response", None)]

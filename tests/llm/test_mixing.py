@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
 from pricevault.llm import mixing
+from pricevault.llm.queries import source_mix
 
 
 def shared_by_hand(sizes, weights, share, most):
@@ -61,3 +64,23 @@ def test_empty_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string, source string, target_ int")
     assert mixing.mix(mixing.measure(docs)).columns == [*docs.columns, "size", "chance", "source_size", "target", "taken"]
     assert mixing.mix(mixing.measure(docs)).count() == 0
+
+
+def test_the_sample_goes_in_order_of_weighted_keys(spark):
+    """Documents taken against a walk through all of them, most likely first."""
+    rows = [(i, " ".join(["w"] * (i % 7 + 1)), "ab"[i % 3 == 0], 1.0 + i % 4) for i in range(600)]
+    docs = mixing.measure(spark.createDataFrame(rows, "doc_id bigint, text string, source string, good double"))
+    out = mixing.mix(docs, quality=F.col("good")).collect()
+    for source in "ab":
+        own = sorted((r for r in out if r.source == source), key=lambda r: -math.log(r.chance) / r.good)
+        epochs, left = divmod(round(own[0].target), own[0].source_size)
+        for r in own:
+            assert r.taken == epochs * r.size + min(r.size, left)
+            left -= min(r.size, left)
+
+
+def test_query_keeps_its_promises(spark, small_dir):
+    out = source_mix(spark, small_dir)
+    by_source = out.groupBy("source_size", "target").agg(F.sum("taken").alias("taken")).collect()
+    assert out.count() == spark.read.parquet(f"{small_dir}/documents.parquet").count() and out.where("taken > 2 * size").count() == 0
+    assert all(abs(r.taken - r.target) <= 1 for r in by_source)

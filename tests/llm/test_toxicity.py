@@ -47,3 +47,28 @@ def test_features():
     assert toxicity.features(None).tolist() == [toxicity.BIAS]
     assert len(toxicity.features("a B, c")) == 1 + 3 + 2 + 1
     assert set(toxicity.features("A b")) == set(toxicity.features("a  B!"))
+
+
+def test_updates_follow_the_published_rule():
+    """FTRL-proximal as McMahan et al. (2013) state it, one weight at a time."""
+    rates = toxicity.Rates(alpha=0.5, beta=1.0, l1=0.3, l2=0.2)
+    rng = random.Random(1)
+    examples = [(" ".join(rng.choices(["zorgle", "a", "b", "c d", "e"], k=4)), i % 2) for i in range(40)]
+    z, n = {}, {}
+
+    def weight(i: int) -> float:
+        l1 = 0 if i == toxicity.BIAS else rates.l1
+        if abs(z.get(i, 0)) <= l1:
+            return 0.0
+        return -(z[i] - np.sign(z[i]) * l1) / ((rates.beta + n[i] ** 0.5) / rates.alpha + rates.l2)
+
+    for text, label in examples:
+        w = {int(i): weight(int(i)) for i in toxicity.features(text)}
+        slope = 1 / (1 + np.exp(-sum(w.values()))) - label
+        for i, old in w.items():
+            sigma = ((n.get(i, 0) + slope**2) ** 0.5 - n.get(i, 0) ** 0.5) / rates.alpha
+            z[i] = z.get(i, 0) + slope - sigma * old
+            n[i] = n.get(i, 0) + slope**2
+    expected = {i: w for i in z if (w := weight(i))}
+    found = dict(zip(*(x.tolist() for x in toxicity.train(iter(examples), rates))))
+    assert found.keys() == expected.keys() and all(abs(found[i] - expected[i]) < 1e-4 for i in expected)
