@@ -5,7 +5,14 @@
   python -m pricevault full-load --tables DIR --bronze ROOT --silver PATH
   python -m pricevault load-modified --tables DIR --silver PATH [--cutoff ISO-INSTANT]
   python -m pricevault load-day --tables DIR --silver PATH [--day YYYY-MM-DD] [--cutoff ISO-INSTANT]
-  python -m pricevault publish --silver PATH --gold PATH [--grain month|day]
+  python -m pricevault load-files --bronze ROOT --silver PATH [--cutoff ISO-INSTANT] [--day YYYY-MM-DD]
+  python -m pricevault load-rewritten --bronze ROOT --notices DIR --silver PATH --checkpoint DIR
+  python -m pricevault publish --silver PATH --gold PATH [--pending] [--grain month|day]
+  python -m pricevault requests --tables DIR --bronze ROOT --silver PATH --gold PATH [--quarantine PATH]
+  python -m pricevault repair-signs --tables DIR --silver PATH --gold PATH
+  python -m pricevault recover --tables DIR --silver PATH --gold PATH
+  python -m pricevault withdraw --silver PATH --gold PATH --delivery ID [--delivery ID ...]
+  python -m pricevault archive --silver PATH --before YYYY-MM-DD
   python -m pricevault stream --landing DIR --silver PATH --checkpoint DIR [--gold PATH]
   python -m pricevault stream-bronze --bronze ROOT --tables DIR --silver PATH --checkpoint DIR
 
@@ -19,7 +26,7 @@ import argparse
 import datetime as dt
 import sys
 
-from pricevault.plans import jobs
+from pricevault.plans import jobs, upkeep
 from pricevault.plans.catalog import REPORTS
 from pricevault.session import build_session
 from pricevault.sources import tables
@@ -93,7 +100,37 @@ def _parser() -> argparse.ArgumentParser:
     day.add_argument("--cutoff")
     day.add_argument("--scope", choices=["key", "day"], default="key")
 
+    by_file = commands.add_parser("load-files", help="load bronze objects modified at or after a cutoff, without a delivery log")
+    by_file.add_argument("--bronze", required=True)
+    by_file.add_argument("--silver", required=True)
+    by_file.add_argument("--cutoff")
+    by_file.add_argument("--day", help="only objects filed under this day")
+
+    again = commands.add_parser("load-rewritten", help="load every bronze object that is new or rewritten since the last run")
+    for name in ("bronze", "notices", "silver", "checkpoint"):
+        again.add_argument(f"--{name}", required=True)
+
+    asked = commands.add_parser("requests", help="take all new extract requests from pages to gold")
+    for name in ("tables", "bronze", "silver", "gold"):
+        asked.add_argument(f"--{name}", required=True)
+    asked.add_argument("--quarantine", help="append rejected page rows here as Parquet")
+
+    for command, says in (("repair-signs", "repair price changes stored with a wrong sign"), ("recover", "load quotes that only stored pages have")):
+        upkeep_job = commands.add_parser(command, help=says)
+        for name in ("tables", "silver", "gold"):
+            upkeep_job.add_argument(f"--{name}", required=True)
+
+    withdraw = commands.add_parser("withdraw", help="take deliveries back out of silver and gold")
+    withdraw.add_argument("--silver", required=True)
+    withdraw.add_argument("--gold", required=True)
+    withdraw.add_argument("--delivery", type=int, action="append", required=True, help="a file_id")
+
+    archive = commands.add_parser("archive", help="move superseded versions of old trading days out of silver")
+    archive.add_argument("--silver", required=True)
+    archive.add_argument("--before", required=True, help="the first trading day that stays whole")
+
     publish = commands.add_parser("publish", help="publish gold from silver")
+    publish.add_argument("--pending", action="store_true", help="publish only the months of loads that gold does not hold yet, and report them")
     publish.add_argument("--tables", help="folder with the delivery log, which tells the latest delivery after a full load")
     publish.add_argument("--silver", required=True)
     publish.add_argument("--gold", required=True)
@@ -159,6 +196,28 @@ def main(argv: list[str] | None = None) -> int:
             args.scope,
         )
         print(f"appended {appended.count()} rows")
+    elif args.command == "load-files":
+        day = dt.date.fromisoformat(args.day) if args.day else None
+        print(f"appended {jobs.silver_load_files(spark, args.silver, args.bronze, _instant(args.cutoff), day).count()} rows")
+    elif args.command == "load-rewritten":
+        from pricevault.streaming import rewritten
+
+        rewritten.load_rewritten(spark, args.bronze, args.notices, args.silver, args.checkpoint)
+    elif args.command == "requests":
+        inputs = (read(spark, args.tables) for read in (tables.price_pages, tables.watchlist, tables.extract_requests))
+        jobs.requests_to_gold(spark, *inputs, args.bronze, args.silver, args.gold, args.quarantine)
+    elif args.command == "repair-signs":
+        repaired = upkeep.repair_change_signs(spark, args.silver, args.gold, tables.deliveries(spark, args.tables))
+        print(f"{repaired.where('repaired').count()} rows are repaired")
+    elif args.command == "recover":
+        print(f"added {upkeep.recover_missing_quotes(spark, args.silver, args.gold, tables.price_pages(spark, args.tables)).count()} quotes")
+    elif args.command == "withdraw":
+        ids = spark.createDataFrame([(i,) for i in args.delivery], "file_id bigint")
+        upkeep.withdraw_deliveries(spark, args.silver, args.gold, ids).groupBy("outcome").count().show()
+    elif args.command == "archive":
+        upkeep.archive_superseded(spark, args.silver, dt.date.fromisoformat(args.before))
+    elif args.command == "publish" and args.pending:
+        upkeep.publish_pending(spark, args.silver, args.gold).orderBy("month").show(1000)
     elif args.command == "publish":
         log = tables.deliveries(spark, args.tables) if args.tables else None
         jobs.publish_gold(spark, args.silver, args.gold, grain=args.grain, deliveries=log)

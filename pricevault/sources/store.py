@@ -43,16 +43,20 @@ def partition_value(grain: str = PARTITION):
     return F.date_format(F.col("trade_date"), GRAINS[grain])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, partition: str) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField(partition, T.StringType(), True)])
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str, fmt: str = DEFAULT_FORMAT) -> DataFrame:
+    """A stored table with a declared schema; one that does not exist yet reads as empty."""
     try:
-        return spark.read.format(fmt).schema(full).load(path)
+        return spark.read.format(fmt).schema(schema).load(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return spark.createDataFrame([], full)
+            return spark.createDataFrame([], schema)
         raise
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, partition: str) -> DataFrame:
+    return read_or_empty(spark, path, T.StructType([*schema.fields, T.StructField(partition, T.StringType(), True)]), fmt)
+
+
 def read_silver(spark: SparkSession, path: str, fmt: str = DEFAULT_FORMAT, months: list[str] | None = None) -> DataFrame:
     """Every stored silver row with declared types, of these months only if given; a
     missing table reads as empty.  Only the folders of the months are listed and read."""

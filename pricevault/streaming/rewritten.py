@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricevault.plans.jobs import load_objects
-from pricevault.sources import bronze
+from pricevault.sources import bronze, store
 
 OBJECT = ["object_path", "object_modified_at"]
 NOTICE = "object_path string, object_modified_at timestamp"
@@ -22,13 +22,8 @@ NOTICE = "object_path string, object_modified_at timestamp"
 
 def notice_changes(spark: SparkSession, bronze_root: str, notices: str) -> None:
     """Add a notice for every object of the store that has none with its present time."""
-    listed = bronze.list_objects(spark, bronze_root)
-    try:
-        listed = listed.join(spark.read.schema(NOTICE).parquet(notices), OBJECT, "left_anti")
-    except Exception as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-    listed.write.mode("append").parquet(notices)
+    noticed = store.read_or_empty(spark, notices, NOTICE)
+    bronze.list_objects(spark, bronze_root).join(noticed, OBJECT, "left_anti").write.mode("append").parquet(notices)
 
 
 def start_rewritten_stream(

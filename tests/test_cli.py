@@ -61,3 +61,17 @@ def test_report_parameters(spark, scratch_dir, small_dir):
     assert main(args) == 0
     days = {r[0] for r in spark.read.parquet(out).select("trade_date").distinct().collect()}
     assert days and days <= {dt.date(2024, 7, 1), dt.date(2024, 7, 2)}
+
+
+def test_files_and_pending_publish(spark, scratch_dir, small_dir):
+    root, silver, gold = (os.path.join(scratch_dir, name) for name in ("store", "silver", "gold"))
+    where = ["--silver", silver, "--gold", gold]
+    assert main(["requests", "--tables", small_dir, "--bronze", root, *where]) == 0
+    rows = spark.read.parquet(silver).count()
+    assert rows > 0 and spark.read.parquet(gold).count() > 0
+    other = os.path.join(scratch_dir, "other")
+    assert main(["load-files", "--bronze", root, "--silver", other, "--cutoff", "2000-01-01T00:00:00"]) == 0
+    assert spark.read.parquet(other).count() == rows
+    assert main(["publish", "--pending", "--silver", other, "--gold", os.path.join(scratch_dir, "pending")]) == 0
+    assert main(["archive", "--silver", other, "--before", "2030-01-01"]) == 0
+    assert spark.read.parquet(os.path.join(scratch_dir, "pending")).count() == spark.read.parquet(other).dropDuplicates(["key"]).count()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 
 import pytest
@@ -62,3 +63,36 @@ def test_only_rows_of_the_latest_delivery_stay(spark):
 def test_plans_match_their_sql(spark, name, size):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], size)
     assert_same_rows(getattr(plans, name)(spark, folder), getattr(plans, f"{name.upper()}_SQL"), folder)
+
+
+def test_indicators_by_hand(spark):
+    """Prices are made up; a year has a gap of 400 days."""
+    import random
+    from statistics import mean, stdev
+
+    from pricevault.operators.analysis import indicators
+
+    rng = random.Random(2)
+    days = [dt.date(2023, 1, 1) + dt.timedelta(days=i + (400 if i > 60 else 0)) for i in range(90)]
+    prices = [rng.uniform(50, 150) for _ in days]
+    rows = [("AAA", day, price) for day, price in zip(days, prices)] + [("BBB", days[0], 7.0)]
+    table = spark.createDataFrame(rows, "symbol string, trade_date date, adjusted_close double").repartition(5)
+    got = {(r.symbol, r.trade_date): tuple(r)[3:] for r in indicators(table).collect()}
+    assert got["BBB", days[0]] == (None, None, 7.0, 7.0)
+    returns = [None, *(b / a - 1 for a, b in zip(prices, prices[1:]))]
+    for i, day in enumerate(days):
+        year = [p for d, p in zip(days[: i + 1], prices) if (day - d).days <= 364]
+        want = (mean(prices[i - 19 : i + 1]) if i >= 19 else None, stdev(returns[i - 19 : i + 1]) if i >= 20 else None, max(year), min(year))
+        assert [x is None for x in got["AAA", day]] == [x is None for x in want]
+        assert all(x is None or math.isclose(x, y, rel_tol=1e-9) for x, y in zip(got["AAA", day], want))
+
+
+def test_correlation_of_constant_series_is_null(spark):
+    from pricevault.operators.analysis import correlations
+
+    changes = {"AAA": [0.1, 0.2, 0.4], "BBB": [0.2, 0.4, 0.8], "CCC": [0.1, 0.1, 0.1], "DDD": [0.3, float("nan"), None], "EEE": [-0.1, -0.2, -0.4]}
+    rows = [(s, dt.date(2024, 1, i + 1), x) for s, series in changes.items() for i, x in enumerate(series)]
+    gold = spark.createDataFrame(rows, "symbol string, trade_date date, change_ratio double")
+    watchlist = spark.createDataFrame([(" aaa ",), ("CCC",), ("none",)], "symbol string")
+    got = {(r.watch_symbol, r.symbol): (r.days, None if r.correlation is None else round(r.correlation, 9)) for r in correlations(gold, watchlist).collect()}
+    assert got == {("AAA", "BBB"): (3, 1.0), ("AAA", "CCC"): (3, None), ("AAA", "EEE"): (3, -1.0), ("CCC", "AAA"): (3, None), ("CCC", "BBB"): (3, None), ("CCC", "EEE"): (3, None)}
