@@ -116,7 +116,9 @@ def fresh_rows(incoming: DataFrame, silver: DataFrame, ids: list[str]) -> tuple[
     if partly.isEmpty():
         return fresh, False
     rest = incoming.join(partly, ids, "left_semi").exceptAll(silver.select(*incoming.columns).join(partly, ids, "left_semi"))
-    return fresh.unionByName(rest), True
+    # Both parts come out dealt by the ids, in numbers of partitions that adaptive execution may
+    # change one by one; stored rows keep a later join from relying on that.
+    return fresh.unionByName(rest).checkpoint(), True
 
 
 def version_rows(
