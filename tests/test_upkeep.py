@@ -118,6 +118,15 @@ def test_all_requests_together_equal_one_by_one(spark, small_dir, scratch_dir):
     assert sorted(map(tuple, one.collect())) == first
 
 
+def test_requests_of_a_run_share_the_file_of_a_day(spark, small_dir, scratch_dir):
+    inputs = tables.price_pages(spark, small_dir), tables.watchlist(spark, small_dir), tables.extract_requests(spark, small_dir)
+    jobs.extract_all_requests(spark, *inputs, scratch_dir)
+    rows = bronze.read_requested(spark, scratch_dir).select("trade_date", bronze.REQUEST, "object_path").collect()
+    assert len({(r.trade_date, r[bronze.REQUEST]) for r in rows}) > len({r.trade_date for r in rows})
+    assert len({r.object_path for r in rows}) == len({r.trade_date for r in rows}) == bronze.list_objects(spark, scratch_dir).count()
+    assert bronze.read_bronze(spark, scratch_dir).count() == len(rows)
+
+
 def test_pending_loads_are_published_once(spark, places):
     silver, gold, _ = places
     deliveries = log(spark, at(1), at(2), at(3))
