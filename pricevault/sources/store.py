@@ -123,7 +123,7 @@ def replace_months(rows: DataFrame, path: str, months: list[str], fmt: str = DEF
     The rows may be computed from the months they replace: they are written aside
     first, where a copy stays until spark.checkpoint.dir is cleaned."""
     spark, aside = rows.sparkSession, work_folder(rows.sparkSession, "silver-months")
-    _balanced(rows.select(*SILVER_COLUMNS, *KEPT, PARTITION)).write.partitionBy(PARTITION).parquet(aside)
+    rows.select(*SILVER_COLUMNS, *KEPT, PARTITION).write.parquet(aside)
     kept = spark.read.schema(rows.select(*SILVER_COLUMNS, *KEPT, PARTITION).schema).parquet(aside)
     _balanced(kept).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).save(path)
     left = {r[0] for r in kept.select(PARTITION).distinct().collect()}
@@ -138,7 +138,7 @@ def overwrite_silver(rows: DataFrame, path: str, fmt: str = DEFAULT_FORMAT) -> N
     so a failure while they are computed leaves the table as it was."""
     aside = work_folder(rows.sparkSession, "silver-full")
     stored = _stored(rows, uuid.uuid4().hex)
-    _balanced(stored).write.partitionBy(PARTITION).parquet(aside)
+    stored.write.parquet(aside)
     ordered = _balanced(rows.sparkSession.read.schema(stored.schema).parquet(aside)).sortWithinPartitions(F.col("trade_date").desc(), F.col("symbol").asc())
     (
         ordered.write.format(fmt)

@@ -107,6 +107,19 @@ def test_a_load_reads_its_rows_back_from_its_months(spark, scratch_dir, small_di
     assert "2024-12" in partitions and "2024-11" not in partitions
 
 
+def test_new_deliveries_are_not_joined_to_stored_ones(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from pricevault.operators import versioning
+    from pricevault.session import checkpoint_root
+    from pricevault.sources import tables
+
+    checkpoint_root(spark)
+    quotes, new = tables.quotes(spark, small_dir), F.col("file_id") % 2 == 0
+    fresh, partly = versioning.fresh_rows(quotes.where(new), quotes.where(~new), ["file_id"])
+    assert not partly and "Join" not in _plan(fresh)
+
+
 def test_key_lookup_reaches_the_scan(spark, small_dir):
     text = _plan(silver.filter_key_equals(spark, small_dir, "ZVK@2024-07-02"))
     scan = text[text.index("bronze_quotes.parquet"):]
