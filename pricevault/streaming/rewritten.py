@@ -10,7 +10,6 @@ before it was read is left to its next notice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricevault.plans.jobs import load_objects
@@ -34,10 +33,7 @@ def start_rewritten_stream(
     def each_batch(batch: DataFrame, _batch_id: int) -> None:
         named = batch.distinct().persist()
         try:
-            since = named.agg(F.min("object_modified_at")).first()[0]
-            if since is not None:
-                recent = bronze.read_bronze(spark, bronze_root).where(F.col("object_modified_at") >= F.lit(since))
-                load_objects(spark, silver_path, recent.join(named, OBJECT, "left_semi"))
+            load_objects(spark, silver_path, bronze.read_objects(spark, bronze_root, named))
         finally:
             named.unpersist()
 

@@ -95,6 +95,24 @@ def test_rewritten_file_gains_a_version_each_time(spark, places, scratch_dir):
     assert versions(spark, silver) == [("AAA@2024-06-03", 1, 10), ("AAA@2024-06-03", 2, 10), ("AAA@2024-06-03", 3, 11), ("BBB@2024-06-04", 1, 20)]
 
 
+def test_only_the_folders_of_named_objects_are_listed(spark, places):
+    _, _, root = places
+    named = [("2024/2024_06/2024_06_03.csv", at(3)), ("year=2024/month=06/day=04/part-0.csv", at(4)), ("top.csv", at(4)), ("gone/x.csv", at(5))]
+    for path, written in named[:2]:
+        put(root, path, [("AAA", DAYS[2], 10)], written)
+    put(root, "2024/2024_06/2024_06_04.csv", [("BBB", DAYS[3], 20)], at(5))
+    put(root, "2024/2024_05/2024_05_30.csv", [("CCC", DAYS[0], 30)], at(5))
+
+    def read(*objects):
+        return bronze.read_objects(spark, root, spark.createDataFrame(list(objects), rewritten.NOTICE))
+
+    assert {os.path.basename(path) for path in read(*named[:2]).inputFiles()} == {"2024_06_03.csv", "2024_06_04.csv", "part-0.csv"}
+    put(root, "top.csv", [("DDD", DAYS[2], 40)], at(4))
+    for objects in (named[:3], named):  # the folder of the last one is not there
+        assert sorted(r.symbol for r in read(*objects).collect()) == ["AAA", "AAA", "DDD"]
+    assert read((named[0][0], at(2))).count() == read().count() == 0
+
+
 def test_a_load_that_stopped_half_way_is_completed(spark, places):
     silver, _, _ = places
     rows = quotes(spark, [(1, "AAA", DAYS[0], 1, None, None), (1, "AAA", DAYS[0], 1, None, None), (1, "BBB", DAYS[2], 2, None, None), (2, "AAA", DAYS[0], 3, None, None)])
