@@ -30,6 +30,10 @@ MOST_NODES = 1 << 21
 MOST_WORDS = 1 << 19
 #: Bytes that are laid out and looked up at once (a longer text counts alone).
 BYTES_AT_ONCE = 1 << 21
+#: The same while texts are scored, which takes more arrays beside the tree.
+SCORED_AT_ONCE = 1 << 20
+#: Rows of a record batch of counts.
+ROWS_AT_ONCE = 1 << 16
 REMEMBERED = 1 << 22
 #: Distinct byte sequences or words, counted again in every BYTES_AT_ONCE, that a task adds up before it hands them on.
 COUNTED_AT_ONCE = 1 << 22
@@ -91,12 +95,12 @@ def lists(items: np.ndarray, text: np.ndarray, n: int) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), pa.array(items[np.argsort(text, kind="stable")]))
 
 
-def layouts(column: pa.Array) -> Iterator[Layout]:
+def layouts(column: pa.Array, at_once: int = BYTES_AT_ONCE) -> Iterator[Layout]:
     texts, size = [], 0
     for text in column.cast(pa.binary()).to_pylist():
         texts.append(text or b"")
         size += len(texts[-1])
-        if size > BYTES_AT_ONCE:
+        if size > at_once:
             yield Layout(texts)
             texts, size = [], 0
     if texts:
@@ -129,9 +133,11 @@ def count(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {"bytes": Counts(), "word": Counts()}
 
-        def rows(kind: str) -> pa.RecordBatch:
+        def rows(kind: str) -> Iterator[pa.RecordBatch]:
             items, n = counts[kind].merged()
-            return pa.RecordBatch.from_arrays([pa.array([kind]).take(pa.array(np.zeros(len(items), np.int8))), pa.array(items), pa.array(n.astype(np.int64))], names=["kind", "item", "n"])
+            for at in range(0, len(items), ROWS_AT_ONCE):
+                part = slice(at, at + ROWS_AT_ONCE)
+                yield pa.RecordBatch.from_arrays([pa.array([kind] * len(items[part])), pa.array(items[part]), pa.array(n[part].astype(np.int64))], names=["kind", "item", "n"])
 
         for batch in batches:
             for laid in layouts(batch.column(0)):
@@ -139,10 +145,10 @@ def count(texts: DataFrame) -> DataFrame:
                 counts["word"].add(np.r_[laid.words()[0], np.full(len(laid.lengths), END_WORD)])
                 for kind in counts:
                     if counts[kind].size > COUNTED_AT_ONCE:
-                        yield rows(kind)
+                        yield from rows(kind)
         for kind in counts:
             if counts[kind].parts:
-                yield rows(kind)
+                yield from rows(kind)
 
     return texts.select("text").mapInArrow(run, COUNTS).groupBy("kind", "item").agg(F.sum("n").alias("n"))
 
@@ -206,8 +212,10 @@ class Tree:
 
     def __init__(self, node: np.ndarray, one: np.ndarray, own: np.ndarray, whole: bool = True):
         self.whole = whole
-        order = np.argsort(node)
-        self.node, self.one, self.own = node[order], one[order], own[order]
+        if (node[1:] < node[:-1]).any():  # sorted nodes are used as they are, without a copy
+            order = np.argsort(node)
+            node, one, own = node[order], one[order], own[order]
+        self.node, self.one, self.own = node, one, own
         self.known, self.logs = np.empty(0, np.uint64), np.empty(0)
 
     def log10(self, sequences: np.ndarray) -> np.ndarray:
@@ -298,7 +306,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
     spark = docs.sparkSession
     counted = settled(count(docs.where(learns)))
     nodes = build_tree(counted.where("kind = 'bytes'"))
-    tree = most_frequent(nodes, "seen", MOST_NODES).select("node", "one", "own").toArrow()
+    tree = most_frequent(nodes, "seen", MOST_NODES).select("node", "one", "own").toArrow().sort_by("node")
     whole_tree = tree.num_rows == nodes.count()
     words = counted.where("kind = 'word'").select("item", F.col("n").alias("times"))
     tokens, distinct = words.agg(F.coalesce(F.sum("times"), F.lit(0)), F.count("*")).first()
@@ -312,7 +320,7 @@ def score_documents(docs: DataFrame, learns: Column) -> DataFrame:
         mixed = Tree(node, one, own, whole_tree)
         for batch in batches:
             done = 0
-            for laid in layouts(batch.column(1)):
+            for laid in layouts(batch.column(1), SCORED_AT_ONCE):
                 n = len(laid.lengths)
                 sequences = laid.sequences()
                 logs = mixed.log10(sequences)
