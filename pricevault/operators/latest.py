@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order, key_deliveries, rows_of_key, with_business_key
+from pricevault.operators.versioning import KEY_COLUMNS, business_key_expr, delivery_order, key_deliveries, repeated_groups, rows_in_groups, rows_of_key, with_business_key
 from pricevault.schema import MEASURES, SILVER_COLUMNS
 
 
@@ -27,9 +27,15 @@ def _value_row():
 
 
 def delivery_values(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """One row per (symbol, trade_date, delivery): the delivery's value row for the key."""
-    ordered = quotes.join(delivery_order(deliveries), "file_id")
-    return ordered.groupBy(*KEY_COLUMNS, "modified_at", "file_id").agg(_value_row())
+    """One row per (symbol, trade_date, delivery): the delivery's value row for the key.
+
+    Few keys repeat within a delivery.  Only their rows are merged; the others are taken as they are."""
+    grain = [*KEY_COLUMNS, "file_id"]
+    repeated = repeated_groups(quotes, grain)
+    single = rows_in_groups(quotes, repeated, grain, "left_anti").select(*grain, F.struct(*MEASURES).alias("value"))
+    merged = rows_in_groups(quotes, repeated, grain).groupBy(*grain).agg(_value_row())
+    ordered = single.unionByName(merged).join(delivery_order(deliveries).distinct(), "file_id")
+    return ordered.select(*KEY_COLUMNS, "modified_at", "file_id", "value")
 
 
 def _first_per_key(rows: DataFrame, order: list) -> DataFrame:

@@ -149,3 +149,9 @@ def test_broadcast_only_within_checked_size(spark):
         assert "BroadcastHashJoin" not in _plan(left.join(req.broadcast_if_small(small, 3), "k"))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_only_repeated_keys_are_compared_as_whole_rows(spark, small_dir):
+    """Grouping every row with all its columns would take each task's memory for rows that never repeat."""
+    assert "LeftSemi" in _plan(deliveries.duplicate_keys_in_delivery(spark, small_dir))
+    assert "LeftAnti" in _plan(deliveries.redelivery_changes(spark, small_dir))
